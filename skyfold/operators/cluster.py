@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyfold.session import checkpoint_dir
+from skyfold.session import checkpoint_dir, cut_lineage
 
 NOISE = -1
 MAX_SITES_PER_TASK = 20_000
@@ -101,11 +101,12 @@ def density_clusters(df: DataFrame, coords: Sequence[str], eps: float = 0.666, m
     sites = (df.select(F.col(id_col).alias("_id"), *[F.col(c).cast("double").alias(x) for c, x in zip(coords, xs)])
              .groupBy(*xs).agg(F.count(F.lit(1)).alias("w"), F.min("_id").alias("site")))
     sites = sites.withColumns({cc: F.floor(F.col(x) / F.lit(side)).cast("long") for cc, x in zip(cell_cols, xs)})
-    sites = sites.checkpoint()
+    sites = cut_lineage(sites)
     cells = sites.groupBy(*cell_cols).agg(F.count(F.lit(1)).alias("n_sites"), F.sum("w").alias("cell_w"),
                                           F.min("site").alias("cell_id"))
     cells = cells.withColumn("salts", F.greatest(F.lit(1), F.ceil(F.col("n_sites") / F.lit(max_sites_per_task)))
-                             .cast("int")).checkpoint()
+                             .cast("int"))
+    cells = cut_lineage(cells)
 
     # 3. pairs of non-empty cells within reach (each unordered pair once)
     offsets = reach_offsets(d)
@@ -126,7 +127,7 @@ def density_clusters(df: DataFrame, coords: Sequence[str], eps: float = 0.666, m
               .select(*[f"h{c}" for c in cell_cols], F.explode(F.sequence(F.lit(0), F.col("h_salts") - 1)).alias("salt"),
                       F.lit(False).alias("is_home"), *site_cols, "cell_w", "cell_id"))
     grouped_keys = [f"h{c}" for c in cell_cols] + ["salt"]
-    staged = homes.unionByName(guests).checkpoint()
+    staged = cut_lineage(homes.unionByName(guests))
 
     # core counts: own cell weight plus weights of neighbours in other cells
     count_schema = T.StructType([T.StructField("site", T.StringType()), T.StructField("cnt", T.LongType())])
@@ -151,7 +152,7 @@ def density_clusters(df: DataFrame, coords: Sequence[str], eps: float = 0.666, m
     # the site's own cell twice: own-cell weight is added only on home rows
     counts = (staged.groupBy(*grouped_keys).applyInPandas(count_neighbours, count_schema)
               .groupBy("site").agg(F.sum("cnt").alias("cnt")))
-    core = counts.select("site", (F.col("cnt") >= min_samples).alias("core")).checkpoint()
+    core = cut_lineage(counts.select("site", (F.col("cnt") >= min_samples).alias("core")))
 
     # 4. links between cells through core pairs, and border candidates
     staged_core = staged.join(core, "site", "inner")
@@ -191,7 +192,7 @@ def density_clusters(df: DataFrame, coords: Sequence[str], eps: float = 0.666, m
             rows += [("border", s, hid) for s in home[~home["core"]]["site"]]
         return pd.DataFrame(rows, columns=["kind", "a", "b"])
 
-    links = staged_core.groupBy(*grouped_keys).applyInPandas(link_cells, link_schema).distinct().checkpoint()
+    links = cut_lineage(staged_core.groupBy(*grouped_keys).applyInPandas(link_cells, link_schema).distinct())
     nodes = links.where(F.col("kind") == "node").select(F.col("a").alias("node")).distinct()
     edges = links.where(F.col("kind") == "edge").select(F.col("a").alias("src"), F.col("b").alias("dst"))
     labels = connected_components(nodes, edges, max_rounds=max_rounds)
@@ -211,31 +212,37 @@ def density_clusters(df: DataFrame, coords: Sequence[str], eps: float = 0.666, m
     rows = rows.join(sites.select(*xs, "site"), xs, "inner").join(member, "site", "left")
     first_id = rows.where(F.col("component").isNotNull()).groupBy("component").agg(F.min("_id").alias("_first"))
     numbered = first_id.withColumn("_num", (F.dense_rank().over(Window.orderBy("_first")) - 1).cast("int"))
-    return (rows.join(numbered.select("component", "_num"), "component", "left")
-            .select(F.col("_id").alias(id_col), F.coalesce(F.col("_num"), F.lit(NOISE)).cast("int").alias(out_col)))
+    result = cut_lineage(rows.join(numbered.select("component", "_num"), "component", "left")
+                         .select(F.col("_id").alias(id_col),
+                                 F.coalesce(F.col("_num"), F.lit(NOISE)).cast("int").alias(out_col)))
+    return result
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """``(node, component)`` with component = smallest node label in its component.
 
-    Min-label propagation over the edges in both directions, followed by a
-    pointer-jumping step (a label takes its own label's label), repeated until
-    no label changes; each round is checkpointed so the lineage stays short.
+    Each round offers every node's label to its neighbours (edges in both
+    directions), keeps the minimum, then jumps pointers (a label takes its own
+    label's label), until no label changes.  Change detection rides on the same
+    aggregate; labels are checkpointed every round, since each round's plan
+    refers to the previous labels twice and would otherwise double in size.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("component")).checkpoint()
+    both = cut_lineage(both.where(F.col("src") != F.col("dst")).distinct())
+    labels = cut_lineage(nodes.select("node", F.col("node").alias("component")))
     for _ in range(max_rounds):
         offered = (both.join(labels, both["src"] == labels["node"], "inner")
-                   .select(F.col("dst").alias("node"), "component"))
-        merged = labels.unionByName(offered).groupBy("node").agg(F.min("component").alias("component"))
+                   .select(F.col("dst").alias("node"), "component", F.lit(False).alias("_own")))
+        merged = (labels.withColumn("_own", F.lit(True)).unionByName(offered).groupBy("node")
+                  .agg(F.min("component").alias("component"),
+                       F.max(F.when(F.col("_own"), F.col("component"))).alias("_old")))
         parent = merged.select(F.col("node").alias("_p"), F.col("component").alias("_pc"))
         jumped = (merged.join(parent, merged["component"] == parent["_p"], "left")
                   .select("node", F.least(F.col("component"), F.coalesce(F.col("_pc"), F.col("component")))
-                          .alias("component"))).checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("component", "_old"), "node", "inner")
-                   .where(F.col("component") != F.col("_old")).limit(1).count())
-        labels = jumped
+                          .alias("component"), "_old"))
+        jumped = cut_lineage(jumped)
+        changed = jumped.where(F.col("component") != F.col("_old")).limit(1).count()
+        labels = jumped.drop("_old")
         if changed == 0:
             return labels
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -33,23 +33,43 @@ def level_dictionary(df: DataFrame, cols: Sequence[str], null_last: bool = True)
     return levels.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
 
 
+INLINE_MAX_LEVELS = 10_000
+
+
 def category_codes(df: DataFrame, cols: Sequence[str], fit_on: DataFrame | None = None,
-                   suffix: str = "") -> DataFrame:
+                   suffix: str = "", inline_max_levels: int = INLINE_MAX_LEVELS) -> DataFrame:
     """Replace (or add, with ``suffix``) each column by its dictionary code.
 
-    Each column's dictionary is joined on the level text; a dictionary is
-    broadcast only when its measured level count is small (see ``attach``), so
-    a high-cardinality key such as a raw cabin falls back to a shuffle join.
+    When the dictionaries together hold at most ``inline_max_levels`` levels
+    they are applied as literal map lookups inside the scan's codegen stage
+    (no join at all).  Larger dictionaries, such as the codes of a raw cabin
+    key, are joined on the level text, broadcast only when measured small.
     """
     cols = list(cols)
     dictionary = level_dictionary(fit_on if fit_on is not None else df, cols).cache()
+    n_levels = dictionary.count()
     out = df
+    if n_levels <= inline_max_levels:
+        entries: dict[str, list] = {c: [] for c in cols}
+        null_code: dict[str, int] = {}
+        for r in dictionary.collect():
+            if r["level"] is None:
+                null_code[r["column"]] = r["code"]
+            else:
+                entries[r["column"]] += [F.lit(r["level"]), F.lit(r["code"])]
+        exprs = {}
+        for c in cols:
+            lookup = F.try_element_at(F.create_map(*entries[c]), as_text(c)) if entries[c] else F.lit(None)
+            if c in null_code:
+                lookup = F.when(F.col(c).isNull(), F.lit(null_code[c])).otherwise(lookup)
+            exprs[c + suffix] = lookup.cast("int")
+        dictionary.unpersist()
+        return out.withColumns(exprs)
     for c in cols:
         d = dictionary.where(F.col("column") == c).select(F.col("level").alias(f"_lvl_{c}"),
                                                          F.col("code").alias(f"_code_{c}"))
         out = attach(out.withColumn(f"_lvl_{c}", as_text(c)), d, [f"_lvl_{c}"])
         out = out.withColumn(c + suffix, F.col(f"_code_{c}")).drop(f"_lvl_{c}", f"_code_{c}")
-    dictionary.unpersist()
     return out
 
 
@@ -93,3 +113,27 @@ def standardize(df: DataFrame, cols: Sequence[str], fit_on: DataFrame | None = N
     stats = standardize_stats(fit_on if fit_on is not None else df, cols)
     names = list(names) if names else [prefix + c for c in cols]
     return df.withColumns({n: (F.col(c) - F.lit(stats[c][0])) / F.lit(stats[c][1]) for c, n in zip(cols, names)})
+
+
+def with_one_hot_wide(df: DataFrame, cols: Sequence[str], drop_first: bool = True,
+                      fit_on: DataFrame | None = None) -> tuple[DataFrame, list]:
+    """Drop-first 0/1 dummy columns for model matrices, named ``oh_<column>_<code>``
+    (level texts may differ only in case, which Spark column names do not
+    distinguish); the code is the level's position in code-point order.
+
+    The level lists (distinct texts of low-cardinality columns) are the only
+    thing brought to the driver; each dummy is a ``when`` expression, so the
+    rows are not shuffled.
+    """
+    dictionary = level_dictionary(fit_on if fit_on is not None else df, cols, null_last=False)
+    levels: dict[str, list] = {c: [] for c in cols}
+    for r in dictionary.collect():
+        levels[r["column"]].append((r["code"], r["level"]))
+    exprs, names = {}, []
+    for c in cols:
+        ordered = sorted(levels[c])
+        for code, lvl in (ordered[1:] if drop_first else ordered):
+            name = f"oh_{c}_{code}"
+            exprs[name] = F.coalesce((as_text(c) == F.lit(lvl)).cast("int"), F.lit(0))
+            names.append(name)
+    return df.withColumns(exprs), names

@@ -65,3 +65,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Checkpoint ``df`` to the shared checkpoint folder, computing it once.
+
+    A reliable checkpoint on its own evaluates the plan twice (once for the
+    action, once to write the files); persisting first lets the write reuse the
+    computed partitions.  The cache is released once the files are written.
+    """
+    checkpoint_dir(df.sparkSession)
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
