@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -29,7 +30,9 @@ def _norm(v):
     if v is pd.NaT:
         return None
     if isinstance(v, pd.Timestamp):
-        return v.tz_convert("UTC").to_pydatetime() if v.tzinfo else v.to_pydatetime()
+        v = v.to_pydatetime()
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return v
 
 
