@@ -343,3 +343,55 @@ def feature_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         df = tables.passengers(spark, data_dir, table)
         frames.append(column_audit(df, table, double_columns=[c for c in df.columns if c in _DOUBLE_COLUMNS]))
     return frames[0].unionByName(frames[1])
+
+
+def approx_distinct_cabins(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Per deck: exact row count and sketch estimates (HyperLogLog++, relative
+    standard deviation ``rsd``) of distinct cabins and travel groups."""
+    base = tables.all_passengers(spark, data_dir).where(F.col("Cabin").isNotNull() & (F.col("Cabin") != ""))
+    base = base.withColumn("Deck", F.split(F.col("Cabin"), "/", -1)[0])
+    return base.groupBy("Deck").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.approx_count_distinct("Cabin", rsd).alias("n_cabins"),
+        F.approx_count_distinct(key_prefix("PassengerId", "_"), rsd).alias("n_groups"))
+
+
+SPEND_QUANTILES = (0.5, 0.9, 0.99)
+
+
+def approx_spend_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Sketch quantiles (rank error <= n / accuracy) of total spending per home planet;
+    rows with any missing amount are left out."""
+    base = tables.all_passengers(spark, data_dir)
+    total = F.col("RoomService") + F.col("FoodCourt") + F.col("ShoppingMall") + F.col("Spa") + F.col("VRDeck")
+    spend = base.select("HomePlanet", total.alias("TotalSpend")).where(F.col("TotalSpend").isNotNull())
+    qs = list(SPEND_QUANTILES)
+    agg = spend.groupBy("HomePlanet").agg(F.count(F.lit(1)).alias("n"),
+                                          F.percentile_approx("TotalSpend", qs, accuracy).alias("_v"))
+    return agg.select("HomePlanet", F.explode(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"),
+                                                           F.col("_v").alias("value"))).alias("z"), "n").select(
+        "HomePlanet", F.col("z.q").alias("q"), "n", F.col("z.value").alias("value"))
+
+
+def one_hot_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop-first dummies of deck, home planet, side and density cluster, in long form."""
+    from skyfold.plans.clustering import CABIN_COORDINATES
+    from skyfold.operators.cluster import density_clusters
+
+    base = recipes.with_cabin_coordinates(recipes.with_deck_side_codes(
+        recipes.fill_categoricals(passenger_base(spark, data_dir))))
+    clusters = density_clusters(base.select("PassengerId", *CABIN_COORDINATES), CABIN_COORDINATES)
+    rows = base.select("PassengerId", "Deck", "HomePlanet", "Side").join(clusters, "PassengerId", "inner")
+    return encode.one_hot_long(rows, recipes.ONE_HOT_SOURCES)
+
+
+def tree_feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 18-column tree feature frame for train and test rows."""
+    frame, features, _ = recipes.tree_frame(tables.all_passengers(spark, data_dir))
+    return frame.select("PassengerId", "is_train", "Transported", *features)
+
+
+def linear_feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The linear-model feature frame: numeric features and drop-first dummies."""
+    frame, features = recipes.linear_frame(tables.all_passengers(spark, data_dir))
+    return frame.select("PassengerId", "is_train", "Transported", *features)
