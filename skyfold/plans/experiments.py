@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from skyfold.operators import learners, recipes, thresholds, validation
 from skyfold.operators.metrics import Z95
 from skyfold.plans import models
-from skyfold.plans.clustering import cluster_profile
+from skyfold.operators.cluster import NOISE
 from skyfold.plans.models import BOOSTING_ROUNDS, GROUP_AWARE, STRATIFIED
 from skyfold.sources import tables
 
@@ -162,10 +162,11 @@ def eps_ablation_study(spark: SparkSession, data_dir: str, radii: Sequence[float
     for eps in radii:
         options = recipes.RecipeOptions(eps=eps)
         frames = models.build_frames(spark, data_dir, "tree", options)
-        prof = cluster_profile(spark, data_dir, eps, options.min_samples).collect()[0]
+        prof = frames.labelled.agg(F.count_distinct("_cluster_label").alias("n"),
+                                   F.count_if(F.col("_cluster_label") == NOISE).alias("noise")).collect()[0]
         res = models.run_cv(spark, data_dir, learner, "tree", GROUP_AWARE, options, frames)
         st = _fold_stats(res)
-        rows.append((float(eps), options.min_samples, int(prof["n_clusters_train"]), int(prof["n_noise_train"]),
+        rows.append((float(eps), options.min_samples, int(prof["n"]), int(prof["noise"]),
                      st["mean"], st["ci95"], st["accs"]))
     return spark.createDataFrame(rows, "eps double, min_samples int, n_clusters_train bigint, n_noise_train bigint, "
                                        "group_aware_mean_acc double, group_aware_ci95_half double, "
