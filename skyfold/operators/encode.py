@@ -20,8 +20,11 @@ def level_dictionary(df: DataFrame, cols: Sequence[str], null_last: bool = True)
     """``(column, level, code)``: each column's distinct texts in code-point order, 0-based.
 
     With ``null_last`` a NULL is a level of its own, coded after every text.
-    One shuffle over distinct ``(column, level)`` pairs; the ranking window then
-    sorts only the distinct levels of each column.
+    Distinct ``(column, level)`` pairs are range-partitioned on (column, level)
+    and sorted within partitions; each partition numbers its rows locally and a
+    table of per-partition counts (one row per partition and column) supplies
+    the offsets.  No task holds a whole dictionary, however many levels a
+    column has.
     """
     cols = list(cols)
     pairs = df.select(F.explode(F.array(*[
@@ -29,8 +32,21 @@ def level_dictionary(df: DataFrame, cols: Sequence[str], null_last: bool = True)
     levels = pairs.distinct()
     if not null_last:
         levels = levels.where(F.col("level").isNotNull())
-    w = Window.partitionBy("column").orderBy(F.col("level").asc_nulls_last())
-    return levels.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
+    # NULL sorts last within its column: order on (column, is_null, level)
+    keyed = levels.withColumn("_null", F.col("level").isNull())
+    n_parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    ordered = (keyed.repartitionByRange(n_parts, "column", "_null", "level")
+               .sortWithinPartitions("column", "_null", "level")
+               .withColumn("_part", F.spark_partition_id())
+               .withColumn("_row", F.monotonically_increasing_id()))
+    # rows of one column inside one partition are contiguous and in order
+    w_local = Window.partitionBy("_part", "column").orderBy("_row")
+    local = ordered.withColumn("_local", F.row_number().over(w_local) - 1)
+    counts = ordered.groupBy("column", "_part").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy("column").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
+    return (local.join(offsets, ["column", "_part"], "inner")
+            .select("column", "level", (F.col("_offset") + F.col("_local")).cast("int").alias("code")))
 
 
 INLINE_MAX_LEVELS = 10_000
