@@ -2,8 +2,8 @@
 
 A sweep over G thresholds never multiplies the score table by G.  Each row is
 placed once in the histogram bucket of the highest grid threshold it still
-clears (``proba >= t``); per-run cumulative sums over the at most G + 1 buckets
-then give the number of positive and negative rows predicted positive at every
+clears (``proba >= t``); sums over the at most G + 1 buckets of a run then give
+the number of positive and negative rows predicted positive at every
 threshold.  The table is read once and the shuffle carries at most G + 1 rows
 per run, whatever the data size.
 """
@@ -29,7 +29,10 @@ def sweep(scores: DataFrame, by: Sequence[str] = RUN, grid: dict = FINE_GRID,
           proba: str = "proba", label: str = "y_true") -> DataFrame:
     """Accuracy of ``proba >= t`` against ``label`` at every grid threshold, per group.
 
-    Returns ``(*by, k, threshold, oof_acc, n)``.
+    Returns ``(*by, k, threshold, oof_acc, n)``.  The rows are read once: the
+    histogram holds at most G + 1 buckets per group, gathered into one list per
+    group (bounded by the grid, not the data), and every threshold's counts are
+    sums over that list.
     """
     by = list(by)
     g = grid
@@ -37,20 +40,19 @@ def sweep(scores: DataFrame, by: Sequence[str] = RUN, grid: dict = FINE_GRID,
     hist = (scores.select(*by, bucket.alias("k"), F.col(label).cast("long").alias("_y"))
             .groupBy(*by, "k")
             .agg(F.sum("_y").alias("pos"), F.sum(1 - F.col("_y")).alias("neg")))
-    totals = hist.groupBy(*by).agg(F.sum("pos").alias("pos_total"), F.sum("neg").alias("neg_total"))
-    points = totals.select(*by, "pos_total", "neg_total",
-                           F.explode(F.sequence(F.lit(0), F.lit(g["n_points"] - 1))).alias("k"))
-    # rows bucketed at k clear every threshold up to k: a descending running sum
-    # over k gives the rows predicted positive at threshold k
-    w = Window.partitionBy(*by).orderBy(F.col("k").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    joined = points.join(hist, by + ["k"], "left").fillna(0, subset=["pos", "neg"])
-    cum = (joined.withColumn("pos_ge", F.sum("pos").over(w))
-           .withColumn("neg_ge", F.sum("neg").over(w)))
+    per_run = hist.groupBy(*by).agg(F.collect_list(F.struct("k", "pos", "neg")).alias("_h"),
+                                    F.sum("pos").alias("pos_total"), F.sum("neg").alias("neg_total"))
+    points = per_run.select(*by, "_h", "pos_total", "neg_total",
+                            F.explode(F.sequence(F.lit(0), F.lit(g["n_points"] - 1))).alias("k"))
+    # rows bucketed at k or above clear threshold k: they are predicted positive there
+    cleared = F.filter("_h", lambda x: x["k"] >= F.col("k"))
+    pos_ge = F.aggregate(cleared, F.lit(0).cast("long"), lambda acc, x: acc + x["pos"])
+    neg_ge = F.aggregate(cleared, F.lit(0).cast("long"), lambda acc, x: acc + x["neg"])
     n = F.col("pos_total") + F.col("neg_total")
-    return cum.select(*by, F.col("k").cast("int").alias("k"),
-                      grid_value("k", g["start_units"], g["step_units"], g["scale"]).alias("threshold"),
-                      ((F.col("pos_ge") + F.col("neg_total") - F.col("neg_ge")) / n).alias("oof_acc"),
-                      n.cast("long").alias("n"))
+    return points.select(*by, F.col("k").cast("int").alias("k"),
+                         grid_value("k", g["start_units"], g["step_units"], g["scale"]).alias("threshold"),
+                         ((pos_ge + F.col("neg_total") - neg_ge) / n).alias("oof_acc"),
+                         n.cast("long").alias("n"))
 
 
 def best_threshold(swept: DataFrame, by: Sequence[str] = RUN) -> DataFrame:
