@@ -45,7 +45,8 @@ def fold_accuracy(scored: DataFrame, run: Sequence[str] = RUN) -> DataFrame:
 def per_fold_accuracy(scored: DataFrame, run: Sequence[str] = RUN) -> DataFrame:
     """Accuracy and size per (run, fold); ids are unique within a run."""
     keys = list(run) + ["fold"]
-    return scored.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.avg("correct").alias("acc"))
+    return scored.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.avg("correct").alias("acc"),
+                                     F.sum("correct").alias("n_correct"))
 
 
 def mean_ci95(folds: DataFrame, by: Sequence[str], value: str = "acc") -> DataFrame:
@@ -111,11 +112,14 @@ def cv_summary(scored: DataFrame, timings: DataFrame, run: Sequence[str] = RUN)
     side holds one row per run, a size bounded by the number of runs.
     """
     folds = per_fold_accuracy(scored, run)
-    ci = mean_ci95(folds, run).drop("k")
-    pooled = pooled_accuracy(scored, run)
+    # pooled accuracy from the per-fold counts: exact, and the scores are read once
+    summary = folds.groupBy(*run).agg(
+        F.avg("acc").alias("mean_acc"),
+        F.when(F.count("acc") <= 1, F.lit(0.0))
+         .otherwise(F.lit(Z95) * F.stddev_samp("acc") / F.sqrt(F.count("acc"))).alias("ci95_half"),
+        (F.sum("n_correct") / F.sum("n")).alias("oof_acc"))
     costs = cost_summary(timings, run)
-    return (ci.join(pooled, list(run), "inner")
-            .join(costs, list(run), "left")
+    return (summary.join(costs, list(run), "left")
             .select(*run, "mean_acc", "ci95_half", "oof_acc", "fit_total_seconds",
                     "infer_total_seconds", "peak_rss_delta_mib_max"))
 
