@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from skyfold.functions.columns import decide, mcnemar_chi2, mcnemar_exact_p, threshold_for
 from skyfold.operators.metrics import with_decisions
 from skyfold.operators.thresholds import COARSE_GRID, best_threshold, sweep
+from skyfold.session import cut_lineage
 
 ALL_MODELS = ["logistic_regression", "random_forest", "xgboost", "catboost", "lightgbm"]
 VOTE_MODELS = ["logistic_regression", "random_forest", "xgboost", "catboost"]
@@ -116,7 +117,8 @@ def ensemble_report(scores: DataFrame, models: Sequence[str] = VOTE_MODELS, sche
         F.avg("correct").alias("oof_acc"),
         F.avg(F.pow(F.col("proba") - F.col("y_true"), 2)).alias("oof_brier"),
         F.round(F.max(threshold_for("model", thresholds)), 4).alias("threshold"))
-    vote = soft_vote(scores, models, scheme).withColumn("model", F.lit("ensemble_mean"))
+    # the vote feeds the sweep, the best threshold and the Brier score: compute it once
+    vote = cut_lineage(soft_vote(scores, models, scheme).withColumn("model", F.lit("ensemble_mean")))
     vote_sweep = sweep(vote, by=["model"], grid=grid)
     best = best_threshold(vote_sweep, by=["model"])
     vote_stats = vote.groupBy("model").agg(
