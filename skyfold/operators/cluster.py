@@ -129,6 +129,10 @@ def density_clusters(df: DataFrame, coords: Sequence[str], eps: float = 0.666, m
     grouped_keys = [f"h{c}" for c in cell_cols] + ["salt"]
     staged = cut_lineage(homes.unionByName(guests))
 
+    if min_samples <= 2:
+        return _finish_pairwise(df, coords, sites, cells, staged, grouped_keys, xs, cell_cols, eps2, min_samples,
+                                id_col, out_col, max_rounds)
+
     # core counts: own cell weight plus weights of neighbours in other cells
     count_schema = T.StructType([T.StructField("site", T.StringType()), T.StructField("cnt", T.LongType())])
 
@@ -218,6 +222,48 @@ def density_clusters(df: DataFrame, coords: Sequence[str], eps: float = 0.666, m
     return result
 
 
+def _finish_pairwise(df, coords, sites, cells, staged, grouped_keys, xs, cell_cols, eps2, min_samples,
+                     id_col, out_col, max_rounds):
+    """Single pass for ``min_samples <= 2``: a point with any other point within eps
+    is core, and so is that neighbour, so every pair within eps links two core
+    points.  Cells are nodes when their weight reaches ``min_samples`` or they
+    hold such a pair with another cell; every site of a node cell is core and
+    every other site is noise (there are no border points)."""
+    link_schema = T.StructType([T.StructField("src", T.StringType()), T.StructField("dst", T.StringType())])
+
+    def link_any(pdf: pd.DataFrame) -> pd.DataFrame:
+        home = pdf[pdf["is_home"]]
+        guest = pdf[~pdf["is_home"]]
+        rows = []
+        if len(home) and len(guest):
+            hid = home["cell_id"].iloc[0]
+            a = home[xs].to_numpy(float)
+            for gid, g in guest.groupby("cell_id"):
+                if _any_within(g[xs].to_numpy(float), a, eps2).any():
+                    rows.append((hid, gid))
+        return pd.DataFrame(rows, columns=["src", "dst"])
+
+    edges = cut_lineage(staged.groupBy(*grouped_keys).applyInPandas(link_any, link_schema).distinct())
+    heavy = cells.where(F.col("cell_w") >= min_samples).select(F.col("cell_id").alias("node"))
+    nodes = (heavy.unionByName(edges.select(F.col("src").alias("node")))
+             .unionByName(edges.select(F.col("dst").alias("node"))).distinct())
+    labels = connected_components(nodes, edges, max_rounds=max_rounds)
+    site_cell = sites.join(cells.select(*cell_cols, "cell_id"), cell_cols, "inner").select("site", "cell_id")
+    member = site_cell.join(labels, site_cell["cell_id"] == labels["node"], "inner").select("site", "component")
+    rows = df.select(F.col(id_col).alias("_id"), *[F.col(c).cast("double").alias(x) for c, x in zip(coords, xs)])
+    return _number(rows, sites, member, xs, id_col, out_col)
+
+
+def _number(rows, sites, member, xs, id_col, out_col):
+    """Attach each row's cluster, numbered 0, 1, ... by smallest id; noise is -1."""
+    rows = rows.join(sites.select(*xs, "site"), xs, "inner").join(member, "site", "left")
+    first_id = rows.where(F.col("component").isNotNull()).groupBy("component").agg(F.min("_id").alias("_first"))
+    numbered = first_id.withColumn("_num", (F.dense_rank().over(Window.orderBy("_first")) - 1).cast("int"))
+    return cut_lineage(rows.join(numbered.select("component", "_num"), "component", "left")
+                       .select(F.col("_id").alias(id_col),
+                               F.coalesce(F.col("_num"), F.lit(NOISE)).cast("int").alias(out_col)))
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """``(node, component)`` with component = smallest node label in its component.
 
