@@ -9,7 +9,9 @@ setting is absent, which is the case in local test sessions.
 
 from __future__ import annotations
 
+import re
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -40,29 +42,26 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
-    ``spark.checkpoint.dir`` names a folder every executor can reach.  When it
-    is unset (local tests), a fresh temporary folder is registered so that
-    ``DataFrame.checkpoint`` works; on a cluster the setting must be present.
+    ``spark.checkpoint.dir`` names a folder every executor can reach.  A local
+    session without the setting gets a fresh temporary folder; on a cluster,
+    where executors cannot see the driver's disk, the setting must be present.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
-    if conf_dir:
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(conf_dir)
-        return conf_dir
+    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     current = sc.getCheckpointDir()
-    if current:
-        return current
+    if conf_dir or current:
+        if current is None:
+            sc.setCheckpointDir(conf_dir)
+        return conf_dir or current
+    if not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="skyfold-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
     sc.setCheckpointDir(local)
-    return local
+    return sc.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path under the shared checkpoint folder for intermediate tables."""
-    import uuid
-
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
