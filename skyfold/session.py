@@ -78,3 +78,14 @@ def cut_lineage(df):
     out = cached.checkpoint(eager=True)
     cached.unpersist()
     return out
+
+
+def stored(df, name: str = "table"):
+    """``df`` written once as Parquet to the shared folder and read back from there.
+
+    Like ``cut_lineage``, but compressed and with column pruning on later reads,
+    which suits tables that grow with the input.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
