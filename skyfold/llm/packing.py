@@ -16,6 +16,7 @@ Only the id and text columns are read.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -32,7 +33,7 @@ CAPACITY = 4096
 END_ID = 1
 GROUP_PIECES = 20_000
 ROUNDS = 5
-CACHE_WORDS = 400_000
+CACHE_WORDS = 700_000
 CACHE_CHARS = 40
 BATCH_BYTES = 1 << 21
 
@@ -48,22 +49,35 @@ class WordEncoder:
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {"": b""}
+        self.marks = {mark: self._piece(mark) for mark in ",."}
+
+    def _piece(self, piece: str) -> bytes:
+        tokens = self.model.tokenize(piece)
+        return struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian 32-bit numbers."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
+        # the vocabulary is lower case; only for ASCII is that sure to be the library's own lower case
+        split = [(text.lower() if text.isascii() else text).replace("\n", " ").split(" ") for text in texts]
         known = self.known
-        new = list(set().union(*split).difference(known))
-        # a comma or full stop after plain letters is always a piece of its own
-        stems = {w for w in {w[:-1] if w[-1] in ",." and w[:-1].isascii() and w[:-1].isalpha() else w for w in new}
-                 if w not in known}
-        stems = [*stems, ",", "."]
-        ids = self.tokenizer.encode_batch_fast(stems, add_special_tokens=False)
-        fresh = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(stems, ids)}
-        for w in new:
-            if w not in fresh:
-                fresh[w] = (fresh.get(w[:-1]) or known[w[:-1]]) + fresh[w[-1]]
+        fresh: dict[str, bytes] = {}
+        others, stopped = [], []
+        for w in set().union(*split).difference(known):
+            stem = w[:-1] if w[-1] in ",." else w
+            if stem.isascii() and stem.isalpha():
+                # plain letters are one piece, and a comma or full stop behind them is another
+                if stem not in known and stem not in fresh:
+                    fresh[stem] = self._piece(stem.lower())
+                if stem is not w:
+                    stopped.append(w)
+            else:
+                others.append(w)
+        for w in stopped:
+            fresh[w] = (fresh[w[:-1]] if w[:-1] in fresh else known[w[:-1]]) + self.marks[w[-1]]
+        ids = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        fresh.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(others, ids))
         if len(known) + len(fresh) <= CACHE_WORDS:
             known.update((w, i) for w, i in fresh.items() if len(w) <= CACHE_CHARS)
             fresh = {w: i for w, i in fresh.items() if len(w) > CACHE_CHARS}
