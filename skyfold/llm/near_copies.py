@@ -39,6 +39,7 @@ SKETCHES = 16
 PICKS = 3
 MIN_LIKENESS = 0.8
 SMALL_BUCKET = 8
+MARKS = 1 << 24
 _FACTORS = np.random.default_rng(5).integers(0, 1 << 62, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _NONE = np.uint64((1 << 64) - 1)
 
@@ -138,14 +139,33 @@ def candidate_pairs(sketches: DataFrame, least: float = MIN_LIKENESS) -> DataFra
             .select(F.least("key", "other").alias("left"), F.greatest("key", "other").alias("right")).distinct())
 
 
+def _marks(asked: DataFrame):
+    """A broadcast bitmap of ``MARKS`` bits in which every asked key has its bit set.
+
+    It lets tasks leave out most other texts before anything is shuffled; the
+    join that follows removes the rest.  Its size is fixed.
+    """
+    slot = F.col("key").bitwiseAND(MARKS - 1)
+    words = (asked.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toPandas())
+    bitmap = np.zeros(MARKS // 64, np.uint64)
+    bitmap[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
+    return asked.sparkSession.sparkContext.broadcast(bitmap)
+
+
 def near_copy_links(docs: DataFrame, text_col: str = "text", least: float = MIN_LIKENESS) -> DataFrame:
     """``(src, dst)``: keys of different texts that are verified to be near copies."""
     texts = docs.select(_text_key(text_col).alias("key"), F.coalesce(text_col, F.lit("")).alias("text"))
     pairs = stored(candidate_pairs(_sketched(texts).groupBy("key").agg(F.first("size").alias("size"),
                                                                        F.first("sketches").alias("sketches")), least), "pairs")
 
+    asked = stored(pairs.select(F.explode(F.array("left", "right")).alias("key")).distinct(), "asked")
+    marks = _marks(asked)
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            slot = batch.column(0).to_numpy().view(np.uint64) % np.uint64(MARKS)
+            batch = batch.filter(pa.array(marks.value[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1) > 0))
             for lo, hi, data, offsets in text_blocks(batch.column(1)):
                 kmers, ends = labelled_kmers(data, offsets)
                 short = (kmers >> np.uint64(32)).astype("<u4")
@@ -153,8 +173,7 @@ def near_copy_links(docs: DataFrame, text_col: str = "text", least: float = MIN_
                                        pa.array([short[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())],
                                       names=["key", "kmers"])
 
-    asked = stored(pairs.select(F.explode(F.array("left", "right")).alias("key")).distinct(), "asked")
-    kmers = stored(texts.join(asked, "key", "left_semi").mapInArrow(encode, "key long, kmers binary")
+    kmers = stored(texts.mapInArrow(encode, "key long, kmers binary").join(asked, "key", "left_semi")
                    .groupBy("key").agg(F.first("kmers").alias("kmers")), "kmers")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
