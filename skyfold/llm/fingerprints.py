@@ -126,7 +126,7 @@ def _with_next(docs: DataFrame) -> DataFrame:
     n = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
                        F.coalesce("doc_id", F.lit(-(1 << 63))).cast("double").alias("place"))
-    cuts = sorted(set(rows.approxQuantile("place", [i / n for i in range(1, n)], 0.2 / n)))
+    cuts = sorted(set(rows.approxQuantile("place", [i / n for i in range(1, n)], 0.2 / n))) or [0.0]
     parted = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="place",
                         outputCol="part").transform(rows)
     tops = sorted((r["part"], r["top"]) for r in parted.groupBy("part").agg(F.max("place").alias("top")).collect())

@@ -10,9 +10,10 @@ epochs.  Every later step compares keys with that cut, so texts never move.
 
 Defined results: a null text has no words and a null source is a source of its
 own, the last.  The document at the cut gives only its first words.  Rows that
-repeat an id share the cut.  An empty table gives an empty mix.  The operator
-adds columns named ``size``, ``source_size``, ``target``, ``copies`` and
-``part``; ``mixed_documents`` returns the given columns only.
+repeat an id share the cut.  An empty table gives an empty mix.
+``mix_sources`` adds ``size``, ``source_size``, ``target``, ``copies`` and
+``part`` in place of columns with these names; ``mixed_documents`` returns the
+given columns only, whatever their names.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ TOTAL_SHARE = 1.5
 MAX_EPOCHS = 2
 KEY_RANGES = 1 << 12
 BROADCAST_SOURCES = 10_000
+ADDED = ("_size", "_source_size", "_target", "_copies", "_part")
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -81,22 +83,23 @@ def _cuts(sized: DataFrame, targets: DataFrame) -> DataFrame:
            .select(F.col("source").alias("_s"), F.col("_key").alias("_cut_key"), F.col("_id").alias("_cut_id"),
                    (F.col("_rest") - F.col("_start")).alias("_cut_words"), F.col("_unit").alias("_cut_unit")))
     return (plan.join(cut, F.col("source").eqNullSafe(F.col("_s")), "left")
-            .select(F.col("source").alias("_source"), "source_size", "target", "epochs", "_cut_key", "_cut_id",
+            .select(F.col("source").alias("_source"), F.col("source_size").alias("_source_size"),
+                    F.col("target").alias("_target"), F.col("epochs").alias("_epochs"), "_cut_key", "_cut_id",
                     "_cut_words", "_cut_unit"))
 
 
 def _keyed(docs: DataFrame, id_col: str, source_col: str, text_col: str, seed: int) -> DataFrame:
     return docs.withColumns({
         "_id": F.coalesce(F.col(id_col).cast("string"), F.lit("")),
-        "_key": F.xxhash64(F.lit(seed), F.col(id_col)), "_src": F.col(source_col), "size": word_count(text_col)})
+        "_key": F.xxhash64(F.lit(seed), F.col(id_col)), "_src": F.col(source_col), "_size": word_count(text_col)})
 
 
-def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
+def _takes(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
                 weights: Sequence[float] = WEIGHTS, total_share: float = TOTAL_SHARE,
                 max_epochs: float = MAX_EPOCHS, seed: int = 7) -> DataFrame:
-    """``docs`` with ``size``, ``source_size``, ``target``, ``copies`` (whole takes) and ``part`` (words of a last, cut take)."""
+    """``docs`` with ``_size``, ``_source_size``, ``_target``, ``_copies`` and ``_part``."""
     keyed = _keyed(docs, id_col, source_col, text_col, seed)
-    sized = cut_lineage(keyed.select(F.col("_src").alias("source"), "_id", "_key", "size"))
+    sized = cut_lineage(keyed.select(F.col("_src").alias("source"), "_id", "_key", F.col("_size").alias("size")))
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")),
                              weights, total_share, max_epochs)
     cuts = cut_lineage(_cuts(sized, cut_lineage(targets)))
@@ -106,19 +109,24 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
     inside = F.coalesce(place < cut, F.lit(False))
     at_cut = F.coalesce(place == cut, F.lit(False))
     return (keyed.join(cuts, F.col("_src").eqNullSafe(F.col("_source")))
-            .withColumn("copies", F.col("epochs") + inside.cast("long"))
-            .withColumn("part", F.when(at_cut, F.expr("size * _cut_words div _cut_unit")).otherwise(F.lit(0)).cast("long"))
-            .select(*[docs[c] for c in docs.columns], "size", "source_size", "target", "copies", "part"))
+            .withColumn("_copies", F.col("_epochs") + inside.cast("long"))
+            .withColumn("_part", F.when(at_cut, F.expr("_size * _cut_words div _cut_unit")).otherwise(F.lit(0)).cast("long"))
+            .select(*docs.columns, *ADDED))
+
+
+def mix_sources(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` with ``size``, ``source_size``, ``target``, ``copies`` (whole takes) and ``part`` (words of a last, cut take)."""
+    return _takes(docs, **options).withColumns({c[1:]: F.col(c) for c in ADDED}).drop(*ADDED)
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: every document as often as it is taken, the one at a source's cut with its first words only."""
     text = options.get("text_col", "text")
-    takes = F.concat(F.array_repeat(F.lit(-1).cast("long"), F.col("copies").cast("int")),
-                     F.when(F.col("part") > 0, F.array("part")).otherwise(F.array().cast("array<long>")))
+    takes = F.concat(F.array_repeat(F.lit(-1).cast("long"), F.col("_copies").cast("int")),
+                     F.when(F.col("_part") > 0, F.array("_part")).otherwise(F.array().cast("array<long>")))
     words = F.slice(F.regexp_extract_all(text, F.lit(r"([\x20\x09-\x0D]*[^\x20\x09-\x0D]+)")), 1,
                     F.greatest(F.col("_take"), F.lit(0)).cast("int"))
-    return (mix_sources(docs, **options).withColumn("_take", F.explode(takes))
+    return (_takes(docs, **options).withColumn("_take", F.explode(takes))
             .withColumn(text, F.when(F.col("_take") < 0, F.col(text)).otherwise(F.array_join(words, "")))
             .select(*docs.columns))
 
