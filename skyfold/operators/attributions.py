@@ -45,7 +45,11 @@ def linear_contributions(fitted: learners.FittedModel, rows: DataFrame, referenc
 
 def permutation_shapley(fitted: learners.FittedModel, rows: DataFrame, background: DataFrame,
                         n_permutations: int = 10, seed: int = 78, id_col: str = "PassengerId") -> DataFrame:
-    """``(id, feature, contribution)`` estimated from ``n_permutations`` sampled orders."""
+    """``(id, feature, contribution)`` estimated from ``n_permutations`` sampled orders.
+
+    Every explained row meets the same background rows, one for each order, so
+    its contributions sum to its log-odds minus one expected value for all rows.
+    """
     feats = list(fitted.features)
     d = len(feats)
     bg = background.select(*feats)
@@ -53,7 +57,7 @@ def permutation_shapley(fitted: learners.FittedModel, rows: DataFrame, backgroun
     bg = bg.withColumn("_b", (F.row_number().over(Window.orderBy(*feats)) - 1).cast("long"))
     bg = F.broadcast(bg.select("_b", *[F.col(c).alias(f"_bg_{c}") for c in feats]))
     perms = rows.select(id_col, *feats, F.explode(F.sequence(F.lit(0), F.lit(n_permutations - 1))).alias("_p"))
-    perms = perms.withColumn("_b", F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), F.col("_p")), F.lit(n_bg)))
+    perms = perms.withColumn("_b", F.pmod(F.col("_p") + F.lit(seed), F.lit(n_bg)))
     keyed = perms.join(bg, "_b", "inner")
     hashes = {c: F.xxhash64(F.lit(seed + 1), F.col(id_col), F.col("_p"), F.lit(j)) for j, c in enumerate(feats)}
     keyed = keyed.withColumns({f"_h_{c}": h for c, h in hashes.items()})

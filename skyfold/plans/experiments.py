@@ -50,7 +50,7 @@ def group_aware_cv_report(spark: SparkSession, data_dir: str, out_dir: str | Non
         cost = res[GROUP_AWARE].folds.agg(F.sum("fit_seconds"), F.sum("infer_seconds"), F.max("peak_rss_kb")).collect()[0]
         pooled = res[GROUP_AWARE].oof.agg(F.avg((F.col("pred") == F.col("y_true")).cast("int"))).collect()[0][0]
         rows.append((family, g["mean"], g["ci95"], float(pooled), float(cost[0]), float(cost[1]),
-                     float(cost[2]) / 1024.0, st["mean"], st["mean"] - g["mean"]))
+                     None if cost[2] is None else float(cost[2]) / 1024.0, st["mean"], st["mean"] - g["mean"]))
         for s, r in res.items():
             oofs.append(r.oof.withColumn("model", F.lit(family)).withColumn("scheme", F.lit(s)))
             fold_tables.append(r.folds.withColumn("scheme", F.lit(s)))
