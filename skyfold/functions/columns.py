@@ -7,6 +7,7 @@ so parsing uses ``try_cast`` and ``try_element_at``, which give NULL instead.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -113,27 +114,54 @@ def grid_index_at_or_below(value: str | Column, start_units: int, step_units: in
 
 
 def binomial_half_cdf(k: str | Column, n: str | Column) -> Column:
-    """P(X <= k) for X ~ Binomial(n, 1/2), computed exactly in log space.
+    """P(X <= k) for X ~ Binomial(n, 1/2), to double precision.
 
-    ``0.5 ** n`` underflows once n passes about 1074, so the terms
-    C(n, i) / 2**n are summed as a running log-sum-exp over i = 0..k, with
-    ln C(n, i) built up as the sum of ln((n - j + 1) / j).  Runs as a Spark SQL
-    higher-order function, not a Python UDF.
+    The terms of the shorter tail are summed from the largest one down.  Term m
+    is at most exp(-2 m**2 / (n + 1)) times the largest, so about sqrt(20 n)
+    terms settle every digit: 350,000 for six billion trials.  Runs as a Spark
+    SQL higher-order function, not a Python UDF.
     """
-    kk = col(k).cast("long")
-    nn = col(n).cast("long")
-
-    def step(acc, j):
-        lc = acc["lc"] + F.log((nn - j + 1).cast("double") / j.cast("double"))
-        hi = F.greatest(acc["lse"], lc)
-        lo = F.least(acc["lse"], lc)
-        lse = hi + F.log1p(F.exp(lo - hi))
-        return F.struct(lc.alias("lc"), lse.alias("lse"))
-
-    seq = F.when(kk >= 1, F.sequence(F.lit(1).cast("long"), kk)).otherwise(F.array().cast("array<bigint>"))
-    init = F.struct(F.lit(0.0).alias("lc"), F.lit(0.0).alias("lse"))
-    log_sum = F.aggregate(seq, init, step)["lse"]
-    return F.exp(log_sum - nn.cast("double") * F.lit(0.6931471805599453))
+    kk, nn = col(k).cast("long"), col(n).cast("long")
+    upper = kk * 2 > nn
+    last = F.when(upper, nn - kk - 1).otherwise(kk)
+    terms = F.least(last, F.ceil(F.sqrt(nn * F.lit(20.0))))
+
+    def step(acc, _):
+        term = acc["term"] * acc["up"] / acc["down"]
+        return F.struct(term.alias("term"), (acc["total"] + term).alias("total"),
+                        (acc["up"] - 1.0).alias("up"), (acc["down"] + 1.0).alias("down"))
+
+    start = F.struct(F.lit(1.0).alias("term"), F.lit(1.0).alias("total"), last.cast("double").alias("up"),
+                     (nn - last + 1).cast("double").alias("down"))
+    total = F.aggregate(_count_to(terms), start, step)["total"]
+    tail = F.when(last < 0, F.lit(0.0)).otherwise(total * F.exp(_log_half_term(last, nn)))
+    return F.when(upper, 1.0 - tail).otherwise(tail)
+
+
+def _count_to(n: Column) -> Column:
+    """The array 1..n, empty below 1."""
+    return F.when(n >= 1, F.sequence(F.lit(1).cast("long"), n.cast("long"))).otherwise(F.array().cast("array<bigint>"))
+
+
+def _log_half_term(k: Column, n: Column) -> Column:
+    """ln(C(n, k) / 2**n) for k <= n / 2.
+
+    Up to 15 the factors of C(n, k) are multiplied out.  From 16 on Stirling's
+    series is exact to a double, and its large parts are cancelled beforehand, so
+    that counts in the billions lose no digits.
+    """
+    direct = F.aggregate(_count_to(F.least(k, F.lit(15).cast("long"))), F.lit(0.0),
+                         lambda acc, j: acc + F.log((n - j + 1).cast("double") / j.cast("double")))
+    x, rest, whole = k.cast("double"), (n - k).cast("double"), n.cast("double")
+    lean = (rest - x) / whole
+    deviance = whole / 2.0 * (F.log1p(-lean * lean) + lean * F.log(rest / x))
+
+    def stirling(v: Column) -> Column:
+        return 1 / (12 * v) - 1 / (360 * F.pow(v, 3)) + 1 / (1260 * F.pow(v, 5)) - 1 / (1680 * F.pow(v, 7))
+
+    series = (F.log(whole / (2 * math.pi * x * rest)) / 2.0 - deviance
+              + stirling(whole) - stirling(x) - stirling(rest))
+    return F.when(k < 16, direct - whole * math.log(2)).otherwise(series)
 
 
 def mcnemar_exact_p(b: str | Column, c: str | Column) -> Column:

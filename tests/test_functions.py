@@ -30,6 +30,21 @@ def test_binomial_tail_past_underflow(spark):
     assert 0.5 < v < 0.51
 
 
+def test_binomial_tail_matches_integer_sums(spark):
+    cases = [(k, n) for n in (1, 2, 15, 31, 32, 33, 64, 401) for k in {0, 1, n // 3, n // 2, n // 2 + 1, n - 1, n}]
+    rows = spark.createDataFrame(cases, "k long, n long").select("k", "n", C.binomial_half_cdf("k", "n").alias("p"))
+    for k, n, p in rows.collect():
+        assert math.isclose(p, sum(math.comb(n, i) for i in range(k + 1)) / 2 ** n, rel_tol=1e-11), (k, n)
+
+
+def test_mcnemar_with_billions_of_discordant_rows(spark):
+    b, c = 3_000_000_000, 3_000_100_000
+    p = _one(spark, C.mcnemar_exact_p(F.lit(b), F.lit(c)))
+    # so many trials are normally distributed; half a row is the continuity correction
+    assert math.isclose(p, math.erfc((c - b - 1) / math.sqrt(2 * (b + c))), rel_tol=1e-6)
+    assert _one(spark, C.mcnemar_exact_p(F.lit(b), F.lit(2 * b))) == 0.0
+
+
 def test_ci_golden(spark):
     accs = [0.8189655172413793, 0.8245109321058688, 0.8051724137931034, 0.796776050662061, 0.8153049482163406]
     df = spark.createDataFrame([("m", "s", i, a) for i, a in enumerate(accs)], "model string, scheme string, fold int, acc double")
