@@ -118,18 +118,22 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
             first = np.ones(len(own), bool)
             first[1:] = (own[1:] != own[:-1]) | (row[1:] != row[:-1])
             found.append(own[first])
-            owner.append(row[first] + lo)
-        found, owner = np.concatenate(found), np.concatenate(owner)
-        keys, number, texts = np.unique(found, return_inverse=True, return_counts=True)
-        common = np.flatnonzero(texts >= MIN_TEXTS)
-        renumber = np.full(len(keys), -1)
-        renumber[common] = np.arange(len(common))
-        number = renumber[number]
-        ends = np.searchsorted(owner[number >= 0], np.arange(len(labels) + 1))
-        number = number[number >= 0]
+            owner.append((row[first] + lo).astype(np.int32))
+        ordered = np.sort(np.concatenate(found))
+        again = ordered[MIN_TEXTS - 1:]
+        common = np.unique(again[again == ordered[:len(again)]])
+        del ordered, again
+        numbers = []
+        for i, own in enumerate(found):
+            at = np.searchsorted(common, own)
+            held = at < np.searchsorted(common, own, side="right")
+            numbers.append(at[held])
+            owner[i] = owner[i][held]
+        number = np.concatenate(numbers)
+        ends = np.searchsorted(np.concatenate(owner), np.arange(len(labels) + 1))
         w = ftrl([number[a:b] for a, b in zip(ends, ends[1:])], labels, len(common))
         used = np.flatnonzero(w[:-1])
-        return pa.table({"key": pa.array([*keys[common[used]].view(np.int64), 0], pa.int64()),
+        return pa.table({"key": pa.array([*common[used].view(np.int64), 0], pa.int64()),
                          "bias": pa.array([False] * len(used) + [True]), "w": pa.array([*w[used], w[-1]])})
 
     # a shard holds at most its part of fit_rows
