@@ -106,9 +106,11 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
                          < int(share * 1_000_000))
              .groupBy(F.col(id_col).alias("id")).agg(F.max(F.col(label_col).cast("double")).alias("y")))
     rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(drawn), "id")
-            .select(F.pmod(F.xxhash64("id"), F.lit(shards)).alias("shard"), "y", "text"))
+            .select(F.pmod(F.xxhash64("id"), F.lit(shards)).alias("shard"), "id", "y", "text"))
 
     def train(batch: pa.Table) -> pa.Table:
+        # rows arrive in any order, and the weights depend on it
+        batch = batch.sort_by([("id", "ascending"), ("text", "ascending")])
         labels = batch["y"].to_numpy()
         found, owner = [], []
         for lo, _, data, offsets in text_blocks(batch["text"]):

@@ -120,3 +120,12 @@ def test_lower_bound_never_exceeds_a_packing():
 def test_signature_of_null_and_empty():
     marks = fingerprints.signatures(pa.array([None, "", "  ", "word"]))
     assert (marks[:3] == 0).all() and marks[3].any()
+
+
+def test_toxicity_fit_ignores_row_order(spark):
+    # made-up texts and labels
+    made_up = [(i, f"{'vile' if i % 3 else 'kind'} words number {i % 7} here") for i in range(60)]
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(60)], "doc_id long, toxic int")
+    one, other = (toxicity.fit(spark.createDataFrame(part, "doc_id long, text string"), labels)
+                  for part in (made_up, made_up[::-1]))
+    assert one.bias == other.bias and (one.keys == other.keys).all() and (one.weights == other.weights).all()
