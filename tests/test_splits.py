@@ -3,15 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from skyfold.operators import folds
 from skyfold.plans import splits
 from tests.compare import assert_same, spark_pdf
 
 CASES = [
     ("stratified_folds", splits.stratified_folds, splits.STRATIFIED_FOLDS_SQL, ["PassengerId"]),
-    ("stratified_group_folds", splits.stratified_group_folds, splits.STRATIFIED_GROUP_FOLDS_SQL, ["PassengerId"]),
     ("sample_passengers", splits.sample_passengers, splits.SAMPLE_PASSENGERS_SQL, ["PassengerId"]),
-    ("fold_target_encoding", splits.fold_target_encoding, splits.FOLD_TARGET_ENCODING_SQL,
-     ["PassengerId", "column_name"]),
 ]
 
 
@@ -20,6 +18,43 @@ def test_matches_reference_sql(spark, sf_dir, duck, name, job, sql, key):
     assert_same(spark_pdf(job(spark, sf_dir)), duck.execute(sql).df(), key)
 
 
+def test_target_encoding_matches_reference_sql(spark, sf_dir, duck):
+    duck.register("group_folds", spark_pdf(splits.stratified_group_folds(spark, sf_dir)))
+    assert_same(spark_pdf(splits.fold_target_encoding(spark, sf_dir)), duck.execute(splits.FOLD_TARGET_ENCODING_SQL).df(),
+                ["PassengerId", "column_name"])
+
+
+def test_group_keys_match_cabins(spark, sf_dir, duck):
+    expected = duck.execute("SELECT DISTINCT PassengerId, COALESCE(Cabin, '_NA_' || PassengerId) AS group_key "
+                            "FROM passenger_train").df()
+    assert_same(spark_pdf(splits.stratified_group_folds(spark, sf_dir).drop("fold")), expected, ["PassengerId"])
+
+
+def test_group_folds_do_not_depend_on_partitions(spark, small_dir):
+    from skyfold.sources import tables
+    train = tables.labelled(spark, small_dir)
+    once, again = (spark_pdf(splits.group_fold_table(train.repartition(n)).select("PassengerId", "fold")) for n in (1, 7))
+    assert_same(once, again, ["PassengerId"])
+
+
+@pytest.mark.parametrize("mixes", [
+    # every fifth group is full of negatives
+    [(20 - i, 21 if i % 5 == 0 else 1) for i in range(20)],
+    [(i % 7, (i * i) % 11 + 1) for i in range(60)],
+    [(1, 0)] * 12 + [(0, 1)] * 3 + [(9, 30)],
+])
+def test_group_folds_level_uneven_mixes(spark, mixes):
+    """Made-up groups of ``(positives, negatives)``: each fold stays within the largest group of its fair part."""
+    rows = [(f"{g}-{i}", f"g{g}", i < pos) for g, (pos, neg) in enumerate(mixes) for i in range(pos + neg)]
+    made = spark.createDataFrame(rows, "id string, grp string, y boolean")
+    found = folds.stratified_group_folds(made, "y", "grp", "id").toPandas()
+    assert len(found) == len(rows) and (found.groupby("grp")["fold"].nunique() == 1).all()
+    largest = max(pos + neg for pos, neg in mixes)
+    for part in (found, found[found["y"]], found[~found["y"]]):
+        sizes = part["fold"].value_counts().reindex(range(5), fill_value=0)
+        assert (sizes - len(part) / 5).abs().max() <= largest
+
+
 def test_stratified_folds_balanced(spark, sf_dir):
     from skyfold.sources import tables
     train = tables.labelled(spark, sf_dir)
