@@ -54,7 +54,7 @@ def attribution_study(spark: SparkSession, data_dir: str, out_dir: str | None =
     ranked = attributions.importance(contribs)
     if out_dir:
         base = out_dir.rstrip("/")
-        contribs.write.mode("overwrite").parquet(f"{base}/attributions")
-        rows.write.mode("overwrite").parquet(f"{base}/sampled_rows")
-        ranked.write.mode("overwrite").parquet(f"{base}/importance")
+        contribs.write.parquet(f"{base}/attributions")
+        rows.write.parquet(f"{base}/sampled_rows")
+        ranked.write.parquet(f"{base}/importance")
     return ranked

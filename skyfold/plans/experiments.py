@@ -63,12 +63,12 @@ def group_aware_cv_report(spark: SparkSession, data_dir: str, out_dir: str | Non
         union = oofs[0]
         for o in oofs[1:]:
             union = union.unionByName(o)
-        union.write.mode("overwrite").partitionBy("model", "scheme").parquet(f"{base}/oof")
+        union.write.partitionBy("model", "scheme").parquet(f"{base}/oof")
         ft = fold_tables[0]
         for f in fold_tables[1:]:
             ft = ft.unionByName(f)
-        ft.write.mode("overwrite").parquet(f"{base}/fold_metrics")
-        summary.write.mode("overwrite").parquet(f"{base}/summary")
+        ft.write.parquet(f"{base}/fold_metrics")
+        summary.write.parquet(f"{base}/summary")
     return summary
 
 
@@ -84,7 +84,7 @@ def _variant(spark, data_dir, label, learner, options, out_dir, threshold=0.5):
     test = validation.fit_predict(frames.labelled, frames.test, frames.features, frames.categorical, learner,
                                   threshold=threshold)
     if out_dir:
-        test.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/predictions/variant={label}")
+        test.write.parquet(f"{out_dir.rstrip('/')}/predictions/variant={label}")
     n_test = test.select("PassengerId").distinct().count()
     return (label, stats["mean"], stats["std_pop"], stats["accs"], int(n_test), time.perf_counter() - t0), {
         "label": label, "features": frames.features, "categorical": frames.categorical,
@@ -101,7 +101,7 @@ def _variants_report(spark, data_dir, variants, out_dir):
     if out_dir:
         import json
         summary = report.withColumn("config", F.lit(json.dumps(configs, default=str)))
-        summary.coalesce(1).write.mode("overwrite").json(f"{out_dir.rstrip('/')}/summary")
+        summary.coalesce(1).write.json(f"{out_dir.rstrip('/')}/summary")
     return report
 
 
@@ -232,11 +232,11 @@ def ensemble_submission(spark: SparkSession, data_dir: str, out_dir: str | None
         total = F.col(family) if total is None else total + F.col(family)
     wide = wide.withColumn("proba", total / float(len(REPORT_FAMILIES)))
     if out_dir:
-        wide.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/test_probabilities")
+        wide.write.parquet(f"{out_dir.rstrip('/')}/test_probabilities")
     out = wide.select("PassengerId", (F.col("proba") >= F.lit(float(threshold))).alias("Transported"), "proba",
                       F.lit(float(threshold)).alias("threshold"))
     if out_dir:
-        out.select("PassengerId", "Transported").write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/submission")
+        out.select("PassengerId", "Transported").write.parquet(f"{out_dir.rstrip('/')}/submission")
     return out
 
 
@@ -264,11 +264,10 @@ def catboost_depth_ablation(spark: SparkSession, data_dir: str, out_dir: str | N
         part = scored.select(F.lit(name).alias("config"), F.lit(float(l2)).alias("l2"), F.lit(depth).alias("depth"),
                              "PassengerId", "proba", (F.col("proba") > 0.5).alias("Transported"))
         if out_dir:
-            part.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/submissions/config={name}")
+            part.write.parquet(f"{out_dir.rstrip('/')}/submissions/config={name}")
         parts.append(part)
     if out_dir:
-        spark.createDataFrame(substitutions, "config string, l2 double, depth int, substituted string").write.mode(
-            "overwrite").parquet(f"{out_dir.rstrip('/')}/substitutions")
+        spark.createDataFrame(substitutions, "config string, l2 double, depth int, substituted string").write.parquet(f"{out_dir.rstrip('/')}/substitutions")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

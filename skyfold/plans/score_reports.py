@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyfold.operators import calibration, compare, importance, metrics, thresholds, trials
+from skyfold.session import scratch_path, stored
 from skyfold.sources import tables
 
 _SCORED = """
@@ -292,15 +293,31 @@ def _scheme_models(spark: SparkSession, data_dir: str, scheme: str) -> list[str]
     return sorted(r["model"] for r in rows)
 
 
-def mcnemar_study(spark: SparkSession, data_dir: str, scheme: str = "group_aware") -> DataFrame:
-    """Continuity-corrected McNemar statistic and exact p-value for every ordered model pair."""
+def _study_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    """The caller's folder, or a new one in the session's shared folder."""
+    return out_dir.rstrip("/") if out_dir else scratch_path(spark, name)
+
+
+def _mcnemar_pairs(spark: SparkSession, data_dir: str, scheme: str) -> DataFrame:
     scored = scored_scores(spark, data_dir).where(F.col("scheme") == scheme)
-    return compare.mcnemar_pairs(scored, _scheme_models(spark, data_dir, scheme))
+    return stored(compare.mcnemar_pairs(scored, _scheme_models(spark, data_dir, scheme)), "mcnemar-pairs")
+
+
+def mcnemar_study(spark: SparkSession, data_dir: str, scheme: str = "group_aware",
+                  out_dir: str | None = None) -> DataFrame:
+    """Continuity-corrected McNemar statistic and exact p-value for every ordered model pair.
+
+    Writes the tables ``pairs`` and ``p_values``, the model x model matrix."""
+    pairs = _mcnemar_pairs(spark, data_dir, scheme)
+    base = _study_folder(spark, out_dir, "mcnemar")
+    pairs.write.parquet(f"{base}/pairs")
+    compare.pvalue_matrix(pairs, compare.VOTE_MODELS).write.parquet(f"{base}/p_values")
+    return pairs
 
 
 def mcnemar_pvalue_matrix(spark: SparkSession, data_dir: str, scheme: str = "group_aware") -> DataFrame:
     """Model x model matrix of exact McNemar p-values with 1.0 on the diagonal."""
-    pairs = mcnemar_study(spark, data_dir, scheme)
+    pairs = _mcnemar_pairs(spark, data_dir, scheme)
     return compare.pvalue_matrix(pairs, compare.VOTE_MODELS)
 
 
@@ -313,14 +330,18 @@ FROM b GROUP BY model, bin
 """
 
 
-def calibration_study(spark: SparkSession, data_dir: str, scheme: str = "group_aware") -> DataFrame:
-    """Ten equal-width reliability bins per model: counts, mean prediction, positive share."""
+def calibration_study(spark: SparkSession, data_dir: str, scheme: str = "group_aware",
+                      out_dir: str | None = None) -> DataFrame:
+    """Ten equal-width reliability bins per model: counts, mean prediction, positive share.
+
+    Writes the table ``brier``, the Brier score of each model."""
+    calibration_brier(spark, data_dir, scheme).write.parquet(f"{_study_folder(spark, out_dir, 'calibration')}/brier")
     scores = tables.oof_scores(spark, data_dir).where(F.col("scheme") == scheme)
     return calibration.calibration_bins(scores)
 
 
 def calibration_brier(spark: SparkSession, data_dir: str, scheme: str = "group_aware") -> DataFrame:
-    """Brier score per model, written beside the reliability table."""
+    """Brier score per model."""
     scores = tables.oof_scores(spark, data_dir).where(F.col("scheme") == scheme)
     return metrics.brier(scores, ["model"])
 
@@ -351,9 +372,12 @@ UNION ALL SELECT 'ensemble_mean_thr_best', best.acc, vb.brier, ROUND(best.t, 4)
 """
 
 
-def ensemble_oof_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each group-aware model and their soft vote (at 0.5 and at its best threshold)."""
-    report, _ = compare.ensemble_report(tables.oof_scores(spark, data_dir))
+def ensemble_oof_study(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each group-aware model and their soft vote (at 0.5 and at its best threshold).
+
+    Writes the table ``vote_sweep``, the vote's accuracy at the 31 coarse thresholds."""
+    report, swept = compare.ensemble_report(tables.oof_scores(spark, data_dir))
+    swept.write.parquet(f"{_study_folder(spark, out_dir, 'ensemble')}/vote_sweep")
     return report
 
 

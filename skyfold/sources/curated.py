@@ -47,9 +47,9 @@ def ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> tu
     base = out_dir.rstrip("/") if out_dir else scratch_path(spark, "curated")
     rows = curated_rows(spark, data_dir)
     rows = rows.withColumn("_reasons", validation_reasons(rows))
-    rows.drop("_reasons").write.mode("overwrite").partitionBy("is_train").parquet(f"{base}/passengers")
+    rows.drop("_reasons").write.partitionBy("is_train").parquet(f"{base}/passengers")
     (rows.where(F.size("_reasons") > 0).withColumn("reason", F.array_join("_reasons", ","))
-     .drop("_reasons").write.mode("overwrite").parquet(f"{base}/quarantine"))
+     .drop("_reasons").write.parquet(f"{base}/quarantine"))
     curated = spark.read.parquet(f"{base}/passengers").select(*CURATED_COLUMNS)
     quarantine = spark.read.parquet(f"{base}/quarantine")
     return curated, quarantine

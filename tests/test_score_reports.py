@@ -33,3 +33,16 @@ def test_matches_reference_sql(spark, sf_dir, duck, name, job, sql, key):
     actual = spark_pdf(job(spark, sf_dir))
     expected = duck.execute(sql).df()
     assert_same(actual, expected, key)
+
+
+def test_studies_write_their_tables(spark, small_dir, tmp_path):
+    out = str(tmp_path)
+    pairs = sr.mcnemar_study(spark, small_dir, out_dir=f"{out}/a")
+    assert_same(spark_pdf(spark.read.parquet(f"{out}/a/pairs")), spark_pdf(pairs), ["model_a", "model_b"])
+    assert_same(spark_pdf(spark.read.parquet(f"{out}/a/p_values")),
+                spark_pdf(sr.mcnemar_pvalue_matrix(spark, small_dir)), ["model"])
+    sr.calibration_study(spark, small_dir, out_dir=f"{out}/b")
+    assert_same(spark_pdf(spark.read.parquet(f"{out}/b/brier")),
+                spark_pdf(sr.calibration_brier(spark, small_dir)), ["model"])
+    sr.ensemble_oof_study(spark, small_dir, out_dir=f"{out}/c")
+    assert spark.read.parquet(f"{out}/c/vote_sweep").count() == 31
