@@ -8,11 +8,12 @@ k-mers: likeness is ``m / (a + b - m)`` for ``m`` k-mers aligned in order, and
 the band is as wide as a likeness of ``MIN_LIKENESS`` allows, so it loses none.
 
 Texts that are equal go through as one.  In a bucket of up to ``SMALL_BUCKET``
-texts all pairs are verified.  In a larger one every text is verified against
-the most central text, the one whose sketches agree with most others.  Copies
-that differ from each other by a few edits each lie nearest to that text, so
-their links run through it, and a bucket costs one pair per text.  Linked
-texts form classes.
+texts all pairs are verified.  In a larger one every text is first verified
+against the most central text, the one whose sketches agree with most others,
+which links most copies at one pair per text.  Texts that are then still outside
+their bucket's largest class are compared with the whole bucket, in blocks of
+about ``BLOCK_KMERS`` k-mers, so no link between texts of a bucket is lost.
+Linked texts form classes.
 
 Defined results: null is an empty text, and equal texts (empty ones too) are
 copies of each other.  A text of fewer than five words is one k-mer.  Rows that
@@ -39,6 +40,7 @@ SKETCHES = 16
 PICKS = 3
 MIN_LIKENESS = 0.8
 SMALL_BUCKET = 8
+BLOCK_KMERS = 1 << 19
 MARKS = 1 << 24
 _FACTORS = np.random.default_rng(5).integers(0, 1 << 62, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _NONE = np.uint64((1 << 64) - 1)
@@ -118,11 +120,15 @@ def _sketched(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "key long, size int, sketches array<long>")
 
 
-def candidate_pairs(sketches: DataFrame, least: float = MIN_LIKENESS) -> DataFrame:
-    """``(left, right)`` keys to verify, from one ``(key, size, sketches)`` row per text."""
+def shared_buckets(sketches: DataFrame) -> DataFrame:
+    """``(bucket, key, size, texts)`` for each sketch that several texts share, from one ``(key, size, sketches)`` row per text."""
     rows = sketches.select("key", "size", F.explode("sketches").alias("bucket"))
     shared = stored(rows.groupBy("bucket").agg(F.count("*").cast("int").alias("texts")).where("texts > 1"), "buckets")
-    held = stored(rows.join(shared, "bucket"), "bucketed")
+    return stored(rows.join(shared, "bucket"), "bucketed")
+
+
+def candidate_pairs(held: DataFrame, least: float = MIN_LIKENESS) -> DataFrame:
+    """``(left, right)`` keys to verify first: all pairs of small buckets, and each text of a large one with its head."""
     central = stored(held.groupBy("key").agg(F.sum("texts").alias("score")), "central")
     heads = stored(held.where(F.col("texts") > SMALL_BUCKET).join(central, "key").groupBy("bucket")
                    .agg(F.max(F.struct("score", "key", "size")).alias("head"))
@@ -139,6 +145,65 @@ def candidate_pairs(sketches: DataFrame, least: float = MIN_LIKENESS) -> DataFra
             .select(F.least("key", "other").alias("left"), F.greatest("key", "other").alias("right")).distinct())
 
 
+def _unsettled(large: DataFrame, links: DataFrame) -> DataFrame:
+    """Rows of the large buckets that hold several classes of linked texts, with each text's class.
+
+    ``open`` marks texts outside the largest class of their bucket.  Of two texts
+    in different classes at least one is open.
+    """
+    nodes = links.select(F.explode(F.array("src", "dst")).alias("key")).distinct()
+    linked = connected_components(nodes.withColumnRenamed("key", "node"), links).withColumnRenamed("node", "key")
+    rows = stored(large.join(linked, "key", "left")
+                  .select("bucket", "key", "size", F.coalesce("component", "key").alias("component")), "classed")
+    largest = (rows.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket")
+               .agg(F.max(F.struct("n", "component")).alias("most"), F.count("*").alias("classes")).where("classes > 1")
+               .select("bucket", F.col("most.component").alias("main")))
+    return stored(rows.join(largest, "bucket").withColumn("open", F.col("component") != F.col("main")).drop("main"), "unsettled")
+
+
+def _block_links(rows: DataFrame, kmers: DataFrame, least: float) -> DataFrame:
+    """``(src, dst)`` links that join the classes of ``_unsettled`` rows: every open text against its whole bucket."""
+    blocks = rows.groupBy("bucket").agg(
+        F.ceil(F.sum(F.when(F.col("open"), F.col("size"))) / BLOCK_KMERS).alias("down"),
+        F.ceil(F.sum("size") / BLOCK_KMERS).alias("across"))
+    spread = rows.join(blocks, "bucket")
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    own = lambda n: F.pmod(F.xxhash64("key"), F.col(n))
+    asking = spread.where("open").select("bucket", own("down").alias("i"), every("across").alias("j"), "key", "component", "open")
+    asked = spread.select("bucket", every("down").alias("i"), own("across").alias("j"), "key", "component",
+                          F.lit(False).alias("open"))
+
+    def compare(block: pa.Table) -> pa.Table:
+        block = block.sort_by([("open", "ascending"), ("key", "ascending")])
+        key, opened = block["key"].to_numpy(), block["open"].to_numpy()
+        texts = [np.frombuffer(v.as_py(), "<u4") for v in block["kmers"]]
+        size = np.array([len(t) for t in texts])
+        ends = np.concatenate([[0], np.cumsum(size)])
+        number = np.unique(np.concatenate(texts), return_inverse=True)[1]
+        part = np.unique(block["component"].to_numpy(), return_inverse=True)[1]
+        others = int((~opened).sum())
+        there, src, dst = np.zeros(len(number), bool), [], []
+        for i in range(others, len(key)):
+            far = part[:others] != part[i]
+            far &= np.minimum(size[:others], size[i]) >= least * np.maximum(size[:others], size[i])
+            if not far.any():
+                continue
+            mine = number[ends[i]:ends[i + 1]]
+            there[mine] = True
+            common = np.add.reduceat(there[number[:ends[others]]], ends[:others], dtype=np.int64)
+            there[mine] = False
+            # no alignment matches more k-mers than two texts have in common
+            for j in np.flatnonzero(far & (common >= least * (size[:others] + size[i] - common))):
+                if part[j] != part[i] and aligned_likeness(texts[i], texts[j], least) >= least:
+                    src.append(key[i])
+                    dst.append(key[j])
+                    part[part == part[j]] = part[i]
+        return pa.table({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64())})
+
+    return (asking.unionByName(asked).join(kmers, "key").groupBy("bucket", "i", "j")
+            .applyInArrow(compare, "src long, dst long"))
+
+
 def _marks(asked: DataFrame):
     """A broadcast bitmap of ``MARKS`` bits in which every asked key has its bit set.
 
@@ -154,12 +219,15 @@ def _marks(asked: DataFrame):
 
 
 def near_copy_links(docs: DataFrame, text_col: str = "text", least: float = MIN_LIKENESS) -> DataFrame:
-    """``(src, dst)``: keys of different texts that are verified to be near copies."""
+    """``(src, dst)``: keys of verified near copies, enough of them to join every class."""
     texts = docs.select(_text_key(text_col).alias("key"), F.coalesce(text_col, F.lit("")).alias("text"))
-    pairs = stored(candidate_pairs(_sketched(texts).groupBy("key").agg(F.first("size").alias("size"),
-                                                                       F.first("sketches").alias("sketches")), least), "pairs")
+    held = shared_buckets(_sketched(texts).groupBy("key").agg(F.first("size").alias("size"),
+                                                              F.first("sketches").alias("sketches")))
+    pairs = stored(candidate_pairs(held, least), "pairs")
+    large = held.where(F.col("texts") > SMALL_BUCKET)
 
-    asked = stored(pairs.select(F.explode(F.array("left", "right")).alias("key")).distinct(), "asked")
+    asked = stored(pairs.select(F.explode(F.array("left", "right")).alias("key")).unionByName(large.select("key"))
+                   .distinct(), "asked")
     marks = _marks(asked)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,8 +252,9 @@ def near_copy_links(docs: DataFrame, text_col: str = "text", least: float = MIN_
 
     left = kmers.select(F.col("key").alias("left"), F.col("kmers").alias("a"))
     right = kmers.select(F.col("key").alias("right"), F.col("kmers").alias("b"))
-    return (pairs.join(left, "left").join(right, "right").select("left", "right", "a", "b")
-            .mapInArrow(verify, "src long, dst long"))
+    links = stored(pairs.join(left, "left").join(right, "right").select("left", "right", "a", "b")
+                   .mapInArrow(verify, "src long, dst long"), "links")
+    return links.unionByName(_block_links(_unsettled(large, links), kmers, least))
 
 
 def copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = MIN_LIKENESS) -> DataFrame:

@@ -42,6 +42,30 @@ def test_near_copies(docs, rows, no_docs):
     assert near_copies.one_of_each(no_docs).count() == 0
 
 
+def test_edited_copies_without_their_original(spark):
+    # a made-up text in 300 copies with three edits each; most pairs of copies are too unlike to be linked
+    rng = np.random.default_rng(6)
+    base = rng.integers(0, 5000, 200)
+    texts = []
+    for _ in range(300):
+        copy = base.copy()
+        copy[rng.choice(200, 3, replace=False)] = rng.integers(5000, 10**6, 3)
+        texts.append(" ".join(f"w{x}" for x in copy))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kmers = [np.array([hash(tuple(w[i:i + 5])) for i in range(len(w) - 4)]) for w in map(str.split, texts)]
+    sketches = {r.key: set(r.sketches) for r in near_copies._sketched(
+        docs.select(F.col("doc_id").alias("key"), "text")).collect()}
+    names = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if (names[i] != names[j] and sketches[i] & sketches[j]
+                    and near_copies.aligned_likeness(kmers[i], kmers[j]) >= near_copies.MIN_LIKENESS):
+                low, high = sorted((names[i], names[j]))
+                names = [low if n == high else n for n in names]
+    got = {r.doc_id: r.class_id for r in near_copies.copy_classes(docs).collect()}
+    assert got == dict(enumerate(names))
+
+
 def test_alignment_keeps_order():
     a = np.arange(100, dtype=np.uint32)
     assert near_copies.aligned_likeness(a, a) == 1
