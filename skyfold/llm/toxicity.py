@@ -6,9 +6,8 @@ coordinate and its L1 term leaves most weights at zero, so the fitted model is
 a short list of hashes and weights that fits into a broadcast.
 
 The fit takes at most about ``FIT_ROWS`` labelled rows, drawn by a hash of the
-id.  They are dealt to shards of about ``SHARD_ROWS``; each runs FTRL over its
-rows on the features that enough of its texts contain, and the weights are
-averaged.
+id.  One task runs FTRL over all of them, on the features that at least
+``MIN_TEXTS`` of them contain, so its size does not grow with the input.
 
 Defined results: a null or empty text gets the model's base rate.  Rows with a
 null label teach nothing; without labelled rows every score is 0.  Repeated
@@ -29,9 +28,9 @@ from pyspark.sql import functions as F
 from skyfold.llm.text_arrays import IS_BREAK, mix, text_blocks, word_hashes
 
 FIT_ROWS = 24_000
-SHARD_ROWS = 4_000
 EPOCHS = 6
 MIN_TEXTS = 4
+COUNT_PARTS = 16
 ALPHA, BETA, L1, L2 = 3.0, 1.0, 5.0, 0.0
 
 
@@ -47,6 +46,17 @@ def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.concatenate(found), np.concatenate(rows)
 
 
+def _common(found: list[np.ndarray]) -> np.ndarray:
+    """Sorted features that at least ``MIN_TEXTS`` rows hold; they are counted by ranges, so that few are sorted at a time."""
+    out, width = [], (1 << 64) // COUNT_PARTS
+    for part in range(COUNT_PARTS):
+        ordered = np.concatenate([own[own // np.uint64(width) == part] for own in found])
+        ordered.sort()
+        again = ordered[MIN_TEXTS - 1:]
+        out.append(np.unique(again[again == ordered[:len(again)]]))
+    return np.concatenate(out)
+
+
 @dataclass
 class ToxicityModel:
     """Sorted feature hashes, their weights and the bias (None before any label was seen)."""
@@ -101,12 +111,11 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     known = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
     total = known.count()
     share = min(1.0, fit_rows / max(1, total))
-    shards = max(1, round(total * share / SHARD_ROWS))
     drawn = (known.where(F.pmod(F.xxhash64(F.lit("toxicity sample"), id_col), F.lit(1_000_000))
                          < int(share * 1_000_000))
              .groupBy(F.col(id_col).alias("id")).agg(F.max(F.col(label_col).cast("double")).alias("y")))
     rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(drawn), "id")
-            .select(F.pmod(F.xxhash64("id"), F.lit(shards)).alias("shard"), "id", "y", "text"))
+            .select("id", "y", "text"))
 
     def train(batch: pa.Table) -> pa.Table:
         # rows arrive in any order, and the weights depend on it
@@ -121,32 +130,27 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
             first[1:] = (own[1:] != own[:-1]) | (row[1:] != row[:-1])
             found.append(own[first])
             owner.append((row[first] + lo).astype(np.int32))
-        ordered = np.sort(np.concatenate(found))
-        again = ordered[MIN_TEXTS - 1:]
-        common = np.unique(again[again == ordered[:len(again)]])
-        del ordered, again
-        numbers = []
+        common = _common(found)
         for i, own in enumerate(found):
             at = np.searchsorted(common, own)
             held = at < np.searchsorted(common, own, side="right")
-            numbers.append(at[held])
+            found[i] = at[held].astype(np.int32)
             owner[i] = owner[i][held]
-        number = np.concatenate(numbers)
+        number = np.concatenate(found)
         ends = np.searchsorted(np.concatenate(owner), np.arange(len(labels) + 1))
         w = ftrl([number[a:b] for a, b in zip(ends, ends[1:])], labels, len(common))
         used = np.flatnonzero(w[:-1])
         return pa.table({"key": pa.array([*common[used].view(np.int64), 0], pa.int64()),
                          "bias": pa.array([False] * len(used) + [True]), "w": pa.array([*w[used], w[-1]])})
 
-    # a shard holds at most its part of fit_rows
-    parts: pd.DataFrame = rows.groupBy("shard").applyInArrow(train, "key long, bias boolean, w double").toPandas()
-    shards = int(parts["bias"].sum())
-    if not shards:
+    # the task holds at most about fit_rows rows
+    learned: pd.DataFrame = rows.groupBy().applyInArrow(train, "key long, bias boolean, w double").toPandas()
+    if learned.empty:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), None)
-    mean = parts[~parts["bias"]].groupby("key")["w"].sum() / shards
-    keys = mean.index.to_numpy(np.int64).view(np.uint64)
+    words = learned[~learned["bias"]]
+    keys = words["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
-    return ToxicityModel(keys[order], mean.to_numpy()[order], float(parts.loc[parts["bias"], "w"].mean()))
+    return ToxicityModel(keys[order], words["w"].to_numpy()[order], float(learned.loc[learned["bias"], "w"].iloc[0]))
 
 
 def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text", out_col: str = "score") -> DataFrame:

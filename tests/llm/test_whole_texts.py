@@ -129,3 +129,15 @@ def test_toxicity_fit_ignores_row_order(spark):
     one, other = (toxicity.fit(spark.createDataFrame(part, "doc_id long, text string"), labels)
                   for part in (made_up, made_up[::-1]))
     assert one.bias == other.bias and (one.keys == other.keys).all() and (one.weights == other.weights).all()
+
+
+def test_toxicity_learns_rare_words_from_many_labels(spark):
+    # made-up texts; each of 40 marker words stands in a dozen of 9600 labelled texts
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefgh", k=4)) for _ in range(300)]
+    rows = [(i, " ".join([*rng.choices(words, k=12), f"vile{i // 20 % 40}"] if i % 20 == 0 else rng.choices(words, k=13)),
+             int(i % 20 == 0)) for i in range(9600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    unseen = pa.array([" ".join([*rng.choices(words, k=12), f"vile{k}"]) for k in range(40)])
+    assert (model.score(unseen) >= 0.5).mean() > 0.9
