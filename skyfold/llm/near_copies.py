@@ -257,29 +257,36 @@ def near_copy_links(docs: DataFrame, text_col: str = "text", least: float = MIN_
     return links.unionByName(_block_links(_unsettled(large, links), kmers, least))
 
 
-def copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = MIN_LIKENESS) -> DataFrame:
-    """``(id_col, _key, class_id)`` for every row; a class is named by its smallest id, and ``_key`` tells texts apart."""
+def _classed_texts(docs: DataFrame, id_col: str, text_col: str, least: float = MIN_LIKENESS) -> DataFrame:
+    """``(_key, first, component)``: each different text's key, its smallest id and its class."""
     links = stored(near_copy_links(docs, text_col, least), "links")
     nodes = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     linked = connected_components(nodes, links)
-    rows = docs.select(F.col(id_col), _text_key(text_col).alias("_key"))
     # one row per different text, so that a large class of equal texts is a single row here
-    kinds = (rows.groupBy("_key").agg(F.min(id_col).alias("first"))
-             .join(linked.select(F.col("node").alias("_key"), "component"), "_key", "left")
-             .select("_key", "first", F.coalesce("component", "_key").alias("component")))
-    kinds = stored(kinds, "texts")
+    return stored(docs.select(F.col(id_col), _text_key(text_col).alias("_key")).groupBy("_key").agg(F.min(id_col).alias("first"))
+                  .join(linked.select(F.col("node").alias("_key"), "component"), "_key", "left")
+                  .select("_key", "first", F.coalesce("component", "_key").alias("component")), "texts")
+
+
+def copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = MIN_LIKENESS) -> DataFrame:
+    """``(id_col, _key, class_id)`` for every row; a class is named by its smallest id, and ``_key`` tells texts apart."""
+    kinds = _classed_texts(docs, id_col, text_col, least)
     names = stored(kinds.groupBy("component").agg(F.min("first").alias("class_id")), "classes")
     named = stored(kinds.join(names, "component").select("_key", "class_id"), "named")
-    return rows.join(named, "_key").select(id_col, "_key", "class_id")
+    return docs.select(F.col(id_col), _text_key(text_col).alias("_key")).join(named, "_key").select(id_col, "_key", "class_id")
 
 
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with only the smallest id of each class of near copies."""
-    best = (copy_classes(docs, id_col, text_col).where(F.col(id_col).eqNullSafe(F.col("class_id")))
-            .groupBy("class_id").agg(F.min("_key").alias("_best")))
+    """``docs`` with only the smallest id of each class of near copies; null comes after all ids.
+
+    Classes are told apart by their texts, so unlike texts stay even if their ids are null or equal.
+    """
+    best = (_classed_texts(docs, id_col, text_col).groupBy("component")
+            .agg(F.min(F.struct(F.col("first").isNull().alias("none"), "first", "_key")).alias("best"))
+            .select(F.col("best._key").alias("_best"), F.col("best.first").alias("_first")))
     rows = docs.withColumn("_key", _text_key(text_col))
-    # equal ids with equal texts are one document; different texts under one id are told apart by their key
-    kept = rows.join(best, rows[id_col].eqNullSafe(best["class_id"]) & (F.col("_key") == F.col("_best")), "left_semi")
+    kept = rows.join(best, (F.col("_key") == F.col("_best")) & rows[id_col].eqNullSafe(F.col("_first")), "left_semi")
+    # equal ids with equal texts are one document
     return kept.dropDuplicates([id_col, "_key"]).select(*docs.columns)
 
 

@@ -66,6 +66,14 @@ def test_edited_copies_without_their_original(spark):
     assert got == dict(enumerate(names))
 
 
+def test_unlike_texts_stay_under_null_and_equal_ids(spark):
+    # made-up texts
+    rows = [(None, "one two three four five six"), (None, "red green blue black white"), (None, "red green blue black white"),
+            (7, "north east south west up down"), (7, "salt pepper sugar flour yeast"), (7, None), (8, "salt pepper sugar flour yeast")]
+    kept = near_copies.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter({row: 1 for row in rows[:-1]})
+
+
 def test_alignment_keeps_order():
     a = np.arange(100, dtype=np.uint32)
     assert near_copies.aligned_likeness(a, a) == 1
