@@ -24,10 +24,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyfold.llm.text_arrays import shingles, text_blocks, word_hashes
+from skyfold.session import stored
 
 SHINGLE_WORDS = 5
 PERMUTATIONS = 128
@@ -79,25 +80,36 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return rows.mapInArrow(run, f"`{id_col}` {rows.schema[0].dataType.simpleString()}, fingerprint string")
 
 
+def _text_key(text_col: str) -> Column:
+    return F.xxhash64(F.coalesce(text_col, F.lit("")))
+
+
+def text_members(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(id_col, text_key)`` for every row: equal texts, and only they, share a key, by which ``near_pairs`` names them."""
+    return docs.select(id_col, _text_key(text_col).alias("text_key"))
+
+
 def near_pairs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                min_likeness: float = MIN_LIKENESS) -> DataFrame:
-    """``(left_id, right_id, likeness)``: exact Jaccard likeness of at least ``min_likeness``.
+    """``(left_id, right_id, likeness, left_key, right_key)``: exact Jaccard likeness of at least ``min_likeness``.
 
-    Equal fingerprints are represented by their smallest id, so copies are
-    compared once.  Within a band every text is paired with the band's
-    smallest id, which keeps the number of pairs in proportion to the texts.
+    Equal texts are compared once, under their smallest id; ``text_members``
+    has the rows behind each key.  All texts that meet in a band are compared
+    with each other, so a group of alike texts has a row for each of its pairs.
     """
-    marked = fingerprints(docs, id_col, text_col).groupBy("fingerprint").agg(F.min(id_col).alias("id"))
+    keyed = docs.select(F.col(id_col).alias("id"), _text_key(text_col).alias("key"), F.coalesce(text_col, F.lit("")).alias("t"))
+    first = keyed.groupBy("key").agg(F.min("id").alias("id"))
     width = 2 * PERMUTATIONS // BANDS
-    bands = marked.select("id", F.explode(F.transform(
-        F.sequence(F.lit(0), F.lit(BANDS - 1)),
-        lambda i: F.xxhash64(i, F.substring("fingerprint", i * width + 1, F.lit(width))))).alias("band"))
-    heads = bands.groupBy("band").agg(F.min("id").alias("left_id"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pairs = (bands.join(heads, "band").where(F.col("id") != F.col("left_id"))
-             .select("left_id", F.col("id").alias("right_id")).distinct())
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("t"))
-    both = (pairs.join(texts.select(F.col("id").alias("left_id"), F.col("t").alias("a")), "left_id")
-            .join(texts.select(F.col("id").alias("right_id"), F.col("t").alias("b")), "right_id"))
+    bands = stored(fingerprints(keyed, "key", "t").dropDuplicates(["key"]).join(first, "key").select("id", "key", F.explode(
+        F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)),
+                    lambda i: F.xxhash64(i, F.substring("fingerprint", i * width + 1, F.lit(width))))).alias("band")), "bands")
+    left, right = (bands.select("band", F.struct("id", "key").alias(side)) for side in ("left", "right"))
+    pairs = (left.join(right, "band").where("left < right")
+             .select(F.col("left.id").alias("left_id"), F.col("right.id").alias("right_id"),
+                     F.col("left.key").alias("left_key"), F.col("right.key").alias("right_key")).distinct())
+    texts = keyed.select("key", "t").dropDuplicates(["key"])
+    both = (pairs.join(texts.select(F.col("key").alias("left_key"), F.col("t").alias("a")), "left_key")
+            .join(texts.select(F.col("key").alias("right_key"), F.col("t").alias("b")), "right_key"))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,12 +117,13 @@ def near_pairs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      for h, e in [shingles(*word_hashes(d, o), SHINGLE_WORDS)] for i in range(len(e) - 1)]
                     for c in (2, 3)]
             share = [len(a & b) / len(a | b) if a or b else 1.0 for a, b in zip(*sets)]
-            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(share, pa.float64())],
-                                  names=["left_id", "right_id", "likeness"])
+            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(share, pa.float64()),
+                                   batch.column(4), batch.column(5)],
+                                  names=["left_id", "right_id", "likeness", "left_key", "right_key"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return (both.select("left_id", "right_id", "a", "b")
-            .mapInArrow(verify, f"left_id {kind}, right_id {kind}, likeness double")
+    return (both.select("left_id", "right_id", "a", "b", "left_key", "right_key")
+            .mapInArrow(verify, f"left_id {kind}, right_id {kind}, likeness double, left_key long, right_key long")
             .where(F.col("likeness") >= min_likeness))
 
 

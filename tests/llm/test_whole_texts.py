@@ -36,6 +36,28 @@ def test_near_pairs_are_verified(docs):
     assert (60, 62) in pairs and (60, 63) in pairs and all(v >= 0.8 for v in pairs.values())
 
 
+def test_near_pairs_match_brute_force(spark):
+    # made-up texts: edited copies without their original, a long text with one word changed, equal texts, null ids
+    rng = random.Random(8)
+    base, long = ([f"w{rng.randrange(5000)}" for _ in range(n)] for n in (200, 9000))
+    texts = [" ".join(long), " ".join([*long[:-1], "other"])]
+    for k in range(30):
+        copy = list(base)
+        for at in rng.sample(range(200), 1 + k % 3):
+            copy[at] = f"new{rng.randrange(10**6)}"
+        texts.append(" ".join(copy))
+    rows = [(None if i % 7 == 0 else i, t) for i, t in enumerate(texts + texts[:4])]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    alike = {frozenset((texts[i], texts[j])) for i in range(len(texts)) for j in range(i)
+             if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])}
+    members = fingerprints.text_members(table.select("text", "doc_id"), "text").distinct().collect()
+    text = {r.text_key: r.text for r in members}
+    pairs = fingerprints.near_pairs(table).collect()
+    assert len(text) == len(texts) and len(pairs) == len(alike)
+    assert {frozenset((text[r.left_key], text[r.right_key])) for r in pairs} == alike
+
+
 def test_language_codes(spark, no_docs):
     rng = random.Random(1)
     # made-up languages with letters of their own
