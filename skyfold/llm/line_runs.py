@@ -2,7 +2,7 @@
 
 ``LineRuns`` keeps what is known about lines in runs sorted by hash, each row
 holding a line's number of documents and its largest document id.  A batch of
-documents is looked up in the runs by a merge join and adds a run of its own;
+documents adds a run of its own and can be looked up in the earlier ones;
 when a level holds ``FANOUT`` runs they are merged into one run of the next
 level, so a lookup reads few files however many batches came.
 
