@@ -1,7 +1,7 @@
-"""Removal of long byte strings that repeat anywhere, by distributed prefix doubling.
+"""Removal of long byte strings that repeat anywhere, by grouping hashes of ever longer strings.
 
 A string of ``LENGTH`` bytes repeats if the same bytes start at another
-position of any text.  Like suffix sorting by prefix doubling, the search ranks
+position of any text.  Without sorting suffixes, the search ranks
 positions by a short prefix, drops those whose rank is unique, and ranks the
 rest again by longer strings until ``LENGTH`` is reached.  Two things keep the
 tables small:
