@@ -3,7 +3,7 @@
 The functions take the buffers behind an Arrow string column, so a batch of
 texts is hashed with a fixed number of numpy calls and no loop over words.
 A word is a run of bytes other than ``[\\x20\\x09-\\x0D]``; ASCII letters are
-compared in lower case.  Work goes through blocks of whole rows of about
+compared in lower case unless asked otherwise.  Work goes through blocks of whole rows of about
 ``BLOCK_BYTES`` so that the temporary arrays stay small; a longer text is a
 block of its own and is never cut.
 """
@@ -27,6 +27,7 @@ IS_BREAK[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] =
 LOWER = np.arange(256, dtype=np.uint64)
 LOWER[65:91] += np.uint64(32)
 _VALUE = LOWER + np.uint64(1)
+_CASED_VALUE = np.arange(1, 257, dtype=np.uint64)
 _tables: dict[int, np.ndarray] = {}
 
 
@@ -69,11 +70,12 @@ def text_blocks(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, int,
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray,
-                breaks: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+                breaks: np.ndarray = IS_SPACE, cased: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash per word, and the offsets of each row's words in them.
 
     ``breaks`` marks the bytes between words: white space, or with
-    ``IS_BREAK`` every ASCII character but letters and digits.
+    ``IS_BREAK`` every ASCII character but letters and digits.  With ``cased``,
+    words that differ in case are different.
     """
     n = len(data)
     if n == 0:
@@ -87,7 +89,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray,
     last[:-1] &= first[1:] | space[1:]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
     total = np.zeros(n + 1, np.uint64)
-    np.cumsum(_VALUE[data] * _powers(_BASE, n), out=total[1:])
+    np.cumsum((_CASED_VALUE if cased else _VALUE)[data] * _powers(_BASE, n), out=total[1:])
     hashes = (total[ends] - total[starts]) * _powers(_INVERSE, n)[starts]
     return mix(hashes), np.searchsorted(starts, offsets)
 
