@@ -138,15 +138,16 @@ def _with_next(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     n = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
-                       F.coalesce("doc_id", F.lit(-(1 << 63))).cast("double").alias("place"))
-    cuts = sorted(set(rows.approxQuantile("place", [i / n for i in range(1, n)], 0.2 / n))) or [0.0]
-    parted = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="place",
+                       F.coalesce("doc_id", F.lit(-(1 << 63))).alias("place")).withColumn("about", F.col("place").cast("double"))
+    # rounded ids only choose a range; within it the ids themselves are compared
+    cuts = sorted(set(rows.approxQuantile("about", [i / n for i in range(1, n)], 0.2 / n))) or [0.0]
+    parted = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="about",
                         outputCol="part").transform(rows)
     tops = sorted((r["part"], r["top"]) for r in parted.groupBy("part").agg(F.max("place").alias("top")).collect())
     if not tops:
         return parted.withColumn("extra", F.lit(0))
     follow = [(tops[i - 1][1], part) for i, (part, _) in enumerate(tops)]
-    extra = spark.createDataFrame(follow, "place double, part double")
+    extra = spark.createDataFrame(follow, "place long, part double")
     heads = parted.drop("part").join(F.broadcast(extra), "place").withColumn("extra", F.lit(1))
     return parted.withColumn("extra", F.lit(0)).unionByName(heads)
 

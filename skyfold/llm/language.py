@@ -26,6 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyfold.llm.rows import sampled
 from skyfold.llm.text_arrays import text_blocks
 
 FIT_ROWS = 30_000
@@ -103,7 +104,7 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lab
     """Fit on about ``fit_rows`` of the labelled rows (all, if fewer)."""
     rows = labelled.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull())
     share = min(1.0, fit_rows / max(1, rows.count()))
-    drawn = rows.where(F.pmod(F.xxhash64(F.lit("language sample"), id_col), F.lit(1_000_000)) < int(share * 1_000_000))
+    drawn = rows.where(sampled(id_col, "language sample", share))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}

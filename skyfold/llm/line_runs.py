@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyfold.llm.rows import packed, unpacked
 from skyfold.llm.text_arrays import IS_SPACE, LOWER, _powers, mix, text_blocks
 from skyfold.session import scratch_path
 
@@ -163,11 +164,10 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     def cleaned(texts: pd.Series, lines: pd.Series) -> pd.DataFrame:
         return _cleaned(pa.array(texts, pa.large_string(), from_pandas=True), lines)
 
-    joined = docs.join(drops, docs[id_col].cast("long") == F.col("_drop_id"), "left")
-    done = joined.withColumn("_clean", cleaned(F.col(text_col), F.col("_drops")))
-    kept = [F.col("_clean.text").alias(c) if c == text_col else F.col(c) for c in docs.columns
-            if c not in ("n_lines", "n_dropped")]
-    return done.select(*kept, "_clean.n_lines", "_clean.n_dropped")
+    joined = packed(docs, text_col, id=id_col).join(drops, F.col("id").cast("long") == F.col("_drop_id"), "left")
+    done = joined.withColumn("_clean", cleaned(F.col("text"), F.col("_drops")))
+    kept = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    return done.select(*unpacked(kept, text_col, "_clean.text"), "_clean.n_lines", "_clean.n_dropped")
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:

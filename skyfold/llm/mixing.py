@@ -23,6 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyfold.llm.rows import packed, unpacked
 from skyfold.session import cut_lineage
 
 WEIGHTS = (3, 1, 2)
@@ -121,14 +122,16 @@ def mix_sources(docs: DataFrame, **options) -> DataFrame:
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: every document as often as it is taken, the one at a source's cut with its first words only."""
-    text = options.get("text_col", "text")
+    names = {"doc_id": "id_col", "source": "source_col", "text": "text_col"}
+    columns = {name: options.pop(option, name) for name, option in names.items()}
+    text = columns.pop("text")
     takes = F.concat(F.array_repeat(F.lit(-1).cast("long"), F.col("_copies").cast("int")),
                      F.when(F.col("_part") > 0, F.array("_part")).otherwise(F.array().cast("array<long>")))
-    words = F.slice(F.regexp_extract_all(text, F.lit(r"([\x20\x09-\x0D]*[^\x20\x09-\x0D]+)")), 1,
+    words = F.slice(F.regexp_extract_all("text", F.lit(r"([\x20\x09-\x0D]*[^\x20\x09-\x0D]+)")), 1,
                     F.greatest(F.col("_take"), F.lit(0)).cast("int"))
-    return (_takes(docs, **options).withColumn("_take", F.explode(takes))
-            .withColumn(text, F.when(F.col("_take") < 0, F.col(text)).otherwise(F.array_join(words, "")))
-            .select(*docs.columns))
+    taken = F.when(F.col("_take") < 0, F.col("text")).otherwise(F.array_join(words, ""))
+    return (_takes(packed(docs, text, **columns), **options).withColumn("_take", F.explode(takes))
+            .select(*unpacked(docs.columns, text, taken)))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyfold.llm.rows import packed, unpacked
 from skyfold.llm.text_arrays import mix, shingles, text_blocks, word_hashes
 from skyfold.operators.cluster import connected_components
 from skyfold.session import stored
@@ -284,10 +285,10 @@ def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     best = (_classed_texts(docs, id_col, text_col).groupBy("component")
             .agg(F.min(F.struct(F.col("first").isNull().alias("none"), "first", "_key")).alias("best"))
             .select(F.col("best._key").alias("_best"), F.col("best.first").alias("_first")))
-    rows = docs.withColumn("_key", _text_key(text_col))
-    kept = rows.join(best, (F.col("_key") == F.col("_best")) & rows[id_col].eqNullSafe(F.col("_first")), "left_semi")
+    rows = packed(docs, text_col, id=id_col).withColumn("_key", _text_key("text"))
+    kept = rows.join(best, (F.col("_key") == F.col("_best")) & F.col("id").eqNullSafe(F.col("_first")), "left_semi")
     # equal ids with equal texts are one document
-    return kept.dropDuplicates([id_col, "_key"]).select(*docs.columns)
+    return kept.dropDuplicates(["id", "_key"]).select(*unpacked(docs.columns, text_col))
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,6 +50,7 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
+        self.special = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {"": b""}
         self.marks = {mark: self._piece(mark) for mark in ",."}
 
@@ -57,10 +58,20 @@ class WordEncoder:
         tokens = self.model.tokenize(piece)
         return struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
 
+    def _lowered(self, text: str) -> str:
+        """``text`` in lower case, as the vocabulary is, where that is sure not to change its ids.
+
+        Only for ASCII is this the library's own lower case, and a special
+        string in capitals has to stay the plain text that it is.
+        """
+        if not text.isascii():
+            return text
+        lower = text.lower()
+        return text if any(mark in lower for mark in self.special) else lower
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian 32-bit numbers."""
-        # the vocabulary is lower case; only for ASCII is that sure to be the library's own lower case
-        split = [(text.lower() if text.isascii() else text).replace("\n", " ").split(" ") for text in texts]
+        split = [self._lowered(text).replace("\n", " ").split(" ") for text in texts]
         known = self.known
         fresh: dict[str, bytes] = {}
         others, stopped = [], []

@@ -59,7 +59,7 @@ def best_matches(q_ids: np.ndarray, q: np.ndarray, ids: np.ndarray, v: np.ndarra
         alive = np.ones((len(q), len(block)), bool)
         for own, segments in zip(q_levels, LEVELS):
             bound = own @ _summary(block, segments).T
-            alive &= bound * (1 + 1e-9) + 1e-3 >= floor[:, None]
+            alive &= bound + np.abs(bound) * 1e-9 + 1e-3 >= floor[:, None]
             if segments == LEVELS[0] and not np.isfinite(floor).all():
                 # a first threshold: exact scores of the rows with the highest coarse bounds
                 bound[q_ids[:, None] == block_ids[None, :]] = -np.inf

@@ -5,13 +5,15 @@ one word between them, each present or not.  FTRL-proximal learns a rate per
 coordinate and its L1 term leaves most weights at zero, so the fitted model is
 a short list of hashes and weights that fits into a broadcast.
 
-The fit takes at most about ``FIT_ROWS`` labelled rows, drawn by a hash of the
-id.  One task runs FTRL over all of them, on the features that at least
-``MIN_TEXTS`` of them contain, so its size does not grow with the input.
+The fit takes at most about ``FIT_ROWS`` labelled ids, drawn by a hash of the
+id, with one text each.  Their features are hashed in parallel; one task gets
+only lists of 32-bit feature numbers and runs FTRL over all of them, on the
+features that at least ``MIN_TEXTS`` of them contain.  Its size does not grow
+with the number of labelled rows.
 
 Defined results: a null or empty text gets the model's base rate.  Rows with a
 null label teach nothing; without labelled rows every score is 0.  Repeated
-rows score alike.
+rows score alike; of several texts under one id the first in order is learned.
 """
 
 from __future__ import annotations
@@ -22,10 +24,12 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfold.llm.text_arrays import IS_BREAK, mix, text_blocks, word_hashes
+from skyfold.llm.rows import sampled
+from skyfold.llm.text_arrays import IS_BREAK, text_blocks, word_hashes
 
 FIT_ROWS = 24_000
 EPOCHS = 6
@@ -35,7 +39,7 @@ ALPHA, BETA, L1, L2 = 3.0, 1.0, 5.0, 0.0
 
 
 def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of words, pairs and skip-pairs, and the row of each."""
+    """Numbers of words, pairs and skip-pairs, and the row of each."""
     words, ends = word_hashes(data, offsets, IS_BREAK)
     row = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
     found, rows = [words], [row]
@@ -43,14 +47,27 @@ def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
         same = row[gap:] == row[:-gap]
         found.append(((words[:-gap] * np.uint64(salt)) ^ (words[gap:] >> np.uint64(7)))[same])
         rows.append(row[gap:][same])
-    return np.concatenate(found), np.concatenate(rows)
+    return (np.concatenate(found) >> np.uint64(32)).astype(np.uint32), np.concatenate(rows)
 
 
-def _common(found: list[np.ndarray]) -> np.ndarray:
-    """Sorted features that at least ``MIN_TEXTS`` rows hold; they are counted by ranges, so that few are sorted at a time."""
-    out, width = [], (1 << 64) // COUNT_PARTS
-    for part in range(COUNT_PARTS):
-        ordered = np.concatenate([own[own // np.uint64(width) == part] for own in found])
+def _feature_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(id, y, features)`` for rows ``(id, y, text)``: each text's different features as 32-bit numbers in order."""
+    for batch in batches:
+        for lo, hi, data, offsets in text_blocks(batch.column(2)):
+            own, row = _features(data, offsets)
+            both = np.unique(row.astype(np.uint64) << np.uint64(32) | own)
+            ends = np.searchsorted(both >> np.uint64(32), np.arange(hi - lo + 1))
+            short = both.astype("<u4")
+            yield pa.record_batch([batch.column(0).slice(lo, hi - lo), batch.column(1).slice(lo, hi - lo),
+                                   pa.array([short[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())],
+                                  names=["id", "y", "features"])
+
+
+def _common(lists: list[np.ndarray]) -> np.ndarray:
+    """Features in order that at least ``MIN_TEXTS`` lists hold; they are counted by ranges, so that few are sorted at a time."""
+    out, edges = [], np.linspace(0, 1 << 32, COUNT_PARTS + 1).astype(np.uint64)
+    for least, end in zip(edges, edges[1:]):
+        ordered = np.concatenate([own[np.searchsorted(own, least):np.searchsorted(own, end)] for own in lists])
         ordered.sort()
         again = ordered[MIN_TEXTS - 1:]
         out.append(np.unique(again[again == ordered[:len(again)]]))
@@ -59,7 +76,7 @@ def _common(found: list[np.ndarray]) -> np.ndarray:
 
 @dataclass
 class ToxicityModel:
-    """Sorted feature hashes, their weights and the bias (None before any label was seen)."""
+    """Sorted feature numbers, their weights and the bias (None before any label was seen)."""
 
     keys: np.ndarray
     weights: np.ndarray
@@ -67,7 +84,7 @@ class ToxicityModel:
 
     def __post_init__(self) -> None:
         self.maybe = np.zeros(1 << 20, bool)
-        self.maybe[self.keys >> np.uint64(44)] = True
+        self.maybe[self.keys >> np.uint32(12)] = True
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """Probability that each text is toxic."""
@@ -76,7 +93,7 @@ class ToxicityModel:
         total = np.full(len(texts), self.bias)
         for lo, _, data, offsets in text_blocks(texts):
             found, row = _features(data, offsets)
-            at = np.flatnonzero(self.maybe[found >> np.uint64(44)])
+            at = np.flatnonzero(self.maybe[found >> np.uint32(12)])
             slot = np.searchsorted(self.keys, found[at])
             hit = self.keys[np.minimum(slot, len(self.keys) - 1)] == found[at] if len(self.keys) else slot < 0
             once = np.unique(row[at][hit] * (len(self.keys) + 1) + slot[hit])
@@ -109,48 +126,34 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
         label_col: str = "toxic", fit_rows: int = FIT_ROWS) -> ToxicityModel:
     """Fit on about ``fit_rows`` of the labelled ids (all, if fewer); their ids and labels are broadcast."""
     known = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
-    total = known.count()
-    share = min(1.0, fit_rows / max(1, total))
-    drawn = (known.where(F.pmod(F.xxhash64(F.lit("toxicity sample"), id_col), F.lit(1_000_000))
-                         < int(share * 1_000_000))
+    share = min(1.0, fit_rows / max(1, known.count()))
+    drawn = (known.where(sampled(id_col, "toxicity sample", share))
              .groupBy(F.col(id_col).alias("id")).agg(F.max(F.col(label_col).cast("double")).alias("y")))
-    rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(drawn), "id")
-            .select("id", "y", "text"))
+    # one text for each id, so that an id of many rows brings no more into the fit than any other
+    rows = (docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).join(F.broadcast(drawn), "id")
+            .groupBy("id", "y").agg(F.min("text").alias("text")))
+    kind = rows.schema["id"].dataType.simpleString()
 
     def train(batch: pa.Table) -> pa.Table:
         # rows arrive in any order, and the weights depend on it
-        batch = batch.sort_by([("id", "ascending"), ("text", "ascending")])
-        labels = batch["y"].to_numpy()
-        found, owner = [], []
-        for lo, _, data, offsets in text_blocks(batch["text"]):
-            own, row = _features(data, offsets)
-            order = np.lexsort((own, row))
-            own, row = own[order], row[order]
-            first = np.ones(len(own), bool)
-            first[1:] = (own[1:] != own[:-1]) | (row[1:] != row[:-1])
-            found.append(own[first])
-            owner.append((row[first] + lo).astype(np.int32))
-        common = _common(found)
-        for i, own in enumerate(found):
+        order = pc.sort_indices(batch["id"]).to_numpy()
+        lists = [np.frombuffer(raw.as_buffer(), "<u4") for raw in batch["features"]]
+        common = _common(lists)
+        for i, own in enumerate(lists):
             at = np.searchsorted(common, own)
-            held = at < np.searchsorted(common, own, side="right")
-            found[i] = at[held].astype(np.int32)
-            owner[i] = owner[i][held]
-        number = np.concatenate(found)
-        ends = np.searchsorted(np.concatenate(owner), np.arange(len(labels) + 1))
-        w = ftrl([number[a:b] for a, b in zip(ends, ends[1:])], labels, len(common))
+            lists[i] = at[common[np.minimum(at, len(common) - 1)] == own].astype(np.int32) if len(common) else at[:0]
+        w = ftrl([lists[i] for i in order], batch["y"].to_numpy()[order], len(common))
         used = np.flatnonzero(w[:-1])
-        return pa.table({"key": pa.array([*common[used].view(np.int64), 0], pa.int64()),
+        return pa.table({"key": pa.array([*common[used].astype(np.int64), 0], pa.int64()),
                          "bias": pa.array([False] * len(used) + [True]), "w": pa.array([*w[used], w[-1]])})
 
-    # the task holds at most about fit_rows rows
-    learned: pd.DataFrame = rows.groupBy().applyInArrow(train, "key long, bias boolean, w double").toPandas()
+    # the task holds at most about fit_rows lists
+    learned: pd.DataFrame = (rows.mapInArrow(_feature_lists, f"id {kind}, y double, features binary")
+                             .groupBy().applyInArrow(train, "key long, bias boolean, w double").toPandas())
     if learned.empty:
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), None)
-    words = learned[~learned["bias"]]
-    keys = words["key"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(keys)
-    return ToxicityModel(keys[order], words["w"].to_numpy()[order], float(learned.loc[learned["bias"], "w"].iloc[0]))
+        return ToxicityModel(np.zeros(0, np.uint32), np.zeros(0), None)
+    words = learned[~learned["bias"]].sort_values("key")
+    return ToxicityModel(words["key"].to_numpy(np.uint32), words["w"].to_numpy(), float(learned.loc[learned["bias"], "w"].iloc[0]))
 
 
 def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text", out_col: str = "score") -> DataFrame:
