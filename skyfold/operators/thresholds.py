@@ -25,11 +25,11 @@ FINE_GRID = dict(start_units=4000, step_units=5, scale=10000, n_points=301)
 COARSE_GRID = dict(start_units=400, step_units=5, scale=1000, n_points=31)
 
 
-def sweep(scores: DataFrame, by: Sequence[str] = RUN, grid: dict = FINE_GRID,
-          proba: str = "proba", label: str = "y_true") -> DataFrame:
-    """Accuracy of ``proba >= t`` against ``label`` at every grid threshold, per group.
+def right_counts(scores: DataFrame, by: Sequence[str] = RUN, grid: dict = FINE_GRID,
+                 proba: str = "proba", label: str = "y_true") -> DataFrame:
+    """How many rows ``proba >= t`` decides as ``label`` says, at every grid threshold and per group.
 
-    Returns ``(*by, k, threshold, oof_acc, n)``.  The rows are read once: the
+    Returns ``(*by, k, threshold, n_right, n)``.  The rows are read once: the
     histogram holds at most G + 1 buckets per group, gathered into one list per
     group (bounded by the grid, not the data), and every threshold's counts are
     sums over that list.
@@ -51,10 +51,43 @@ def sweep(scores: DataFrame, by: Sequence[str] = RUN, grid: dict = FINE_GRID,
     n = F.col("pos_total") + F.col("neg_total")
     return points.select(*by, F.col("k").cast("int").alias("k"),
                          grid_value("k", g["start_units"], g["step_units"], g["scale"]).alias("threshold"),
-                         ((pos_ge + F.col("neg_total") - neg_ge) / n).alias("oof_acc"),
+                         (pos_ge + F.col("neg_total") - neg_ge).alias("n_right"),
                          n.cast("long").alias("n"))
 
 
+def sweep(scores: DataFrame, by: Sequence[str] = RUN, grid: dict = FINE_GRID,
+          proba: str = "proba", label: str = "y_true") -> DataFrame:
+    """Accuracy at every grid threshold, per group: ``(*by, k, threshold, oof_acc, n)``."""
+    counts = right_counts(scores, by, grid, proba, label)
+    return counts.select(*by, "k", "threshold", (F.col("n_right") / F.col("n")).alias("oof_acc"), "n")
+
+
+def honest_thresholds(scores: DataFrame, by: Sequence[str] = RUN, fold: str = "fold", grid: dict = COARSE_GRID,
+                      default: float = 0.5) -> DataFrame:
+    """What tuning the threshold gains when it is chosen on other folds than those it is judged on.
+
+    The counts of all other folds are the run's total less the fold's own, so
+    the scores are read once.  Returns ``(*by, fold_thresholds, honest_acc,
+    tuned_acc, default_acc, optimism)``; everything after the counts has as many
+    rows as folds and grid points.
+    """
+    by = list(by)
+    per_fold = right_counts(scores, [*by, fold], grid).withColumn("all_right", F.sum("n_right").over(Window.partitionBy(*by, "k")))
+    chosen = per_fold.groupBy(*by, fold).agg(
+        F.max_by(F.struct("threshold", "n_right"), F.struct(F.col("all_right") - F.col("n_right"), -F.col("k"))).alias("best"),
+        F.first("n").alias("n"))
+    honest = chosen.groupBy(*by).agg(F.count("*").alias("folds"), F.sum("n").alias("n"), F.sum("best.n_right").alias("n_right"),
+                                     F.array_sort(F.collect_list(F.struct(fold, "best.threshold"))).alias("picks"))
+    tuned = per_fold.groupBy(*by).agg(F.max("all_right").alias("tuned"),
+                                      F.max(F.when(F.col("threshold") == default, F.col("all_right"))).alias("default"))
+    several = F.col("folds") > 1
+    honest_acc = F.when(several, F.col("n_right") / F.col("n"))
+    return honest.join(tuned, by).select(
+        *by, F.transform("picks", lambda x: F.when(several, x["threshold"])).alias("fold_thresholds"), honest_acc.alias("honest_acc"),
+        (F.col("tuned") / F.col("n")).alias("tuned_acc"), (F.col("default") / F.col("n")).alias("default_acc"),
+        (F.col("tuned") / F.col("n") - honest_acc).alias("optimism"))
+
+
 def best_threshold(swept: DataFrame, by: Sequence[str] = RUN) -> DataFrame:
     """First maximum in ascending threshold order: ties go to the lowest threshold."""
     best = swept.groupBy(*by).agg(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyfold.functions.columns import group_key, key_prefix, observed_zero
-from skyfold.operators import encode, impute, recipes
+from skyfold.operators import encode, impute, recipes, shift
 from skyfold.sources import tables
 from skyfold.sources.tables import AMOUNTS, NUMERIC
 
@@ -345,6 +345,35 @@ def feature_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return frames[0].unionByName(frames[1])
 
 
+SHIFT_TEXTS = ["HomePlanet", "CryoSleep", "Destination", "VIP", "Deck", "Side"]
+
+
+def _shift_sql() -> str:
+    parts = []
+    for c in SHIFT_TEXTS + NUMERIC:
+        kind, gap = ("VARCHAR", "SUM(ABS(a - b)) / 2") if c in SHIFT_TEXTS else ("DOUBLE", "MAX(ABS(a_to - b_to))")
+        parts.append(f"""
+SELECT '{c}' AS column_name, (SELECT AVG(({c} IS NULL)::INTEGER) FROM p WHERE is_train = 1) AS missing_train,
+       (SELECT AVG(({c} IS NULL)::INTEGER) FROM p WHERE is_train = 0) AS missing_test,
+       (SELECT {gap} FROM (
+          SELECT a, b, SUM(a) OVER (ORDER BY v) AS a_to, SUM(b) OVER (ORDER BY v) AS b_to FROM (
+            SELECT {c}::{kind} AS v, SUM(is_train) / (SELECT COUNT({c}) FROM p WHERE is_train = 1) AS a,
+                   SUM(1 - is_train) / (SELECT COUNT({c}) FROM p WHERE is_train = 0) AS b
+            FROM p WHERE {c} IS NOT NULL GROUP BY 1))) AS distance""")
+    return _BASE + "\nUNION ALL\n".join(parts)
+
+
+PASSENGER_SHIFT_REPORT_SQL = _shift_sql()
+
+
+def passenger_shift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing shares of labelled and unlabelled passengers and the distance between their values, column by column."""
+    parts = F.split(F.when(F.col("Cabin") != "", F.col("Cabin")), "/")
+    texts = {c: F.col(c) for c in SHIFT_TEXTS[:4]} | {"Deck": F.get(parts, F.lit(0)), "Side": F.get(parts, F.lit(2))}
+    report = shift.column_shift(tables.labelled(spark, data_dir), tables.unlabelled(spark, data_dir), texts, NUMERIC)
+    return report.withColumnsRenamed({"missing_a": "missing_train", "missing_b": "missing_test"})
+
+
 def approx_distinct_cabins(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per deck: exact row count and sketch estimates (HyperLogLog++, relative
     standard deviation ``rsd``) of distinct cabins and travel groups."""

@@ -24,6 +24,7 @@ CASES = [
      ["PassengerId"]),
     ("deck_planet_group_stats", pf.deck_planet_group_stats, pf.DECK_PLANET_GROUP_STATS_SQL, ["PassengerId"]),
     ("feature_audit", pf.feature_audit, pf.FEATURE_AUDIT_SQL, ["table_name", "column_name"]),
+    ("passenger_shift_report", pf.passenger_shift_report, pf.PASSENGER_SHIFT_REPORT_SQL, ["column_name"]),
 ]
 
 

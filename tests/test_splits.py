@@ -87,3 +87,39 @@ def test_sample_is_distinct_and_sized(spark, small_dir):
     from skyfold.sources import tables
     n = tables.labelled(spark, small_dir).count()
     assert sample.count() == min(2000, n) == sample.distinct().count()
+
+
+def test_travel_parties_stay_whole(spark, small_dir):
+    from collections import Counter
+
+    from skyfold.sources import tables
+    rows = tables.labelled(spark, small_dir).select("PassengerId", "Cabin", "Transported").collect()
+    top = {}
+
+    def find(x):
+        while top.setdefault(x, x) != x:
+            x = top[x]
+        return x
+
+    for r in rows:
+        for key in [("group", r.PassengerId.split("_")[0])] + ([("cabin", r.Cabin)] if r.Cabin else []):
+            top[find(key)] = find(r.PassengerId)
+    members = {}
+    for r in rows:
+        members.setdefault(find(r.PassengerId), []).append(r.PassengerId)
+    expected = {i: (min(m), len(m)) for m in members.values() for i in m}
+    got = splits.travel_party_folds(spark, small_dir).collect()
+    assert {r.PassengerId: (r.party_id, r.party_size) for r in got} == expected and len(got) == len(rows)
+    assert len({(r.party_id, r.fold) for r in got}) == len(members)
+    largest, label = max(map(len, members.values())), {r.PassengerId: r.Transported for r in rows}
+    for kind in (None, True, False):
+        counts = Counter(r.fold for r in got if kind is None or label[r.PassengerId] == kind)
+        assert all(abs(counts[f] - sum(counts.values()) / 5) <= largest for f in range(5))
+
+
+def test_parties_join_long_chains(spark):
+    from skyfold.operators.parties import parties
+    rows = [(f"{i:03d}", f"g{i // 2}", f"c{(i + 1) // 2}" if i < 90 else None, None) for i in range(100)]
+    got = parties(spark.createDataFrame(rows, "PassengerId string, key string, a string, b string"), "key", ["a", "b"]).collect()
+    assert {r.party_size for r in got if r.PassengerId < "090"} == {90}
+    assert {(r.party_id, r.party_size) for r in got if r.PassengerId >= "090"} == {(f"{i:03d}", 2) for i in range(90, 100, 2)}
