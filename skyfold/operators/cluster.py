@@ -32,6 +32,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,6 +41,7 @@ from skyfold.session import checkpoint_dir, cut_lineage
 
 NOISE = -1
 MAX_SITES_PER_TASK = 20_000
+FEW_LINKS = 100_000
 _CHUNK = 4096
 
 
@@ -70,6 +72,26 @@ def _any_within(a: np.ndarray, b: np.ndarray, eps2: float) -> np.ndarray:
     return hit
 
 
+def _touch(a: np.ndarray, b: np.ndarray, eps2: float) -> bool:
+    """Is some row of ``a`` within eps of some row of ``b``?
+
+    Only rows within eps of the other side's bounding box are compared, and the
+    first hit settles it.
+    """
+    for _ in range(2):
+        low, high = b.min(axis=0), b.max(axis=0)
+        away = np.maximum(np.maximum(low - a, a - high), 0)
+        a, b = b, a[(away ** 2).sum(axis=1) <= eps2]
+        if not len(b):
+            return False
+    for i in range(0, len(a), _CHUNK // 4):
+        for j in range(0, len(b), _CHUNK // 4):
+            d2 = ((a[i:i + _CHUNK // 4, None, :] - b[None, j:j + _CHUNK // 4, :]) ** 2).sum(axis=2)
+            if (d2 <= eps2).any():
+                return True
+    return False
+
+
 def _weight_within(a: np.ndarray, b: np.ndarray, wb: np.ndarray, eps2: float) -> np.ndarray:
     """For each row of ``a``: total weight of the rows of ``b`` within eps."""
     out = np.zeros(len(a), dtype=np.int64)
@@ -179,7 +201,7 @@ def density_clusters(df: DataFrame, coords: Sequence[str], eps: float = 0.666, m
         for gid, g in guest.groupby("cell_id"):
             g_core = g[g["core"]]
             if len(home_core) and len(g_core):
-                if _any_within(home_core[xs].to_numpy(float), g_core[xs].to_numpy(float), eps2).any():
+                if _touch(home_core[xs].to_numpy(float), g_core[xs].to_numpy(float), eps2):
                     rows.append(("edge", hid, gid))
             # non-core guests next to a core home site, and vice versa
             if len(home_core):
@@ -199,7 +221,7 @@ def density_clusters(df: DataFrame, coords: Sequence[str], eps: float = 0.666, m
     links = cut_lineage(staged_core.groupBy(*grouped_keys).applyInPandas(link_cells, link_schema).distinct())
     nodes = links.where(F.col("kind") == "node").select(F.col("a").alias("node")).distinct()
     edges = links.where(F.col("kind") == "edge").select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    labels = connected_components(nodes, edges, max_rounds=max_rounds)
+    labels = linked_components(nodes, edges, max_rounds=max_rounds)
 
     # cluster of each site: core sites take their cell's component; a border
     # site takes the lowest component among its core neighbours' cells
@@ -239,7 +261,7 @@ def _finish_pairwise(df, coords, sites, cells, staged, grouped_keys, xs, cell_co
             hid = home["cell_id"].iloc[0]
             a = home[xs].to_numpy(float)
             for gid, g in guest.groupby("cell_id"):
-                if _any_within(g[xs].to_numpy(float), a, eps2).any():
+                if _touch(g[xs].to_numpy(float), a, eps2):
                     rows.append((hid, gid))
         return pd.DataFrame(rows, columns=["src", "dst"])
 
@@ -247,7 +269,7 @@ def _finish_pairwise(df, coords, sites, cells, staged, grouped_keys, xs, cell_co
     heavy = cells.where(F.col("cell_w") >= min_samples).select(F.col("cell_id").alias("node"))
     nodes = (heavy.unionByName(edges.select(F.col("src").alias("node")))
              .unionByName(edges.select(F.col("dst").alias("node"))).distinct())
-    labels = connected_components(nodes, edges, max_rounds=max_rounds)
+    labels = linked_components(nodes, edges, max_rounds=max_rounds)
     site_cell = sites.join(cells.select(*cell_cols, "cell_id"), cell_cols, "inner").select("site", "cell_id")
     member = site_cell.join(labels, site_cell["cell_id"] == labels["node"], "inner").select("site", "component")
     rows = df.select(F.col(id_col).alias("_id"), *[F.col(c).cast("double").alias(x) for c, x in zip(coords, xs)])
@@ -264,6 +286,31 @@ def _number(rows, sites, member, xs, id_col, out_col):
                                F.coalesce(F.col("_num"), F.lit(NOISE)).cast("int").alias(out_col)))
 
 
+def _join_links(links: pa.Table) -> pa.Table:
+    """``(node, component)`` of all linked nodes, each component named by its smallest node."""
+    top: dict = {}
+
+    def find(x):
+        while top.setdefault(x, x) != x:
+            top[x] = x = top[top[x]]
+        return x
+
+    for a, b in zip(links["src"].to_pylist(), links["dst"].to_pylist()):
+        a, b = find(a), find(b)
+        top[max(a, b)] = min(a, b)
+    kind = links.schema.field("src").type
+    return pa.table({"node": pa.array(top, kind), "component": pa.array([find(x) for x in top], kind)})
+
+
+def linked_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """``connected_components``, with up to ``FEW_LINKS`` links joined by one task instead of in rounds."""
+    if edges.limit(FEW_LINKS + 1).count() > FEW_LINKS:
+        return connected_components(nodes, edges, max_rounds)
+    kind = edges.schema["src"].dataType.simpleString()
+    joined = edges.select("src", "dst").groupBy().applyInArrow(_join_links, f"node {kind}, component {kind}")
+    return nodes.join(joined, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """``(node, component)`` with component = smallest node label in its component.
 

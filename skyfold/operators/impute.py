@@ -7,7 +7,9 @@ literals inside the scan's codegen stage.  No per-row join is needed.
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,10 @@ from pyspark.sql import functions as F
 from skyfold.functions.columns import observed_zero
 
 
+MIDDLE_ROWS = 100_000
+SKETCH_ACCURACY = 10_000
+
+
 def mode_values(df: DataFrame, cols: Sequence[str]) -> dict:
     """Most frequent non-NULL value per column; ties go to the smallest value.
 
@@ -50,11 +56,46 @@ def impute_mode(df: DataFrame, cols: Sequence[str], fit_on: DataFrame | None = N
 def median_values(df: DataFrame, cols: Sequence[str]) -> dict:
     """Exact median per column (mean of the two middle values for an even count).
 
-    ``median`` keeps a value->count map per column, combined map-side; its size
-    is the number of distinct values, not of rows.
+    While more than ``MIDDLE_ROWS`` rows may hold a column's median, one pass
+    sketches the quantiles close to it and the next counts the rows below and
+    between them.  Then only the values in between are counted and the driver
+    reads off the middle, so no task holds all distinct values.
     """
-    row = df.agg(*[F.median(c).alias(c) for c in cols]).collect()[0]
-    return {c: row[c] for c in cols}
+    span = {c: (float("-inf"), float("inf")) for c in cols}
+    below = dict.fromkeys(cols, 0)
+    left = df.agg(*[F.count(c).alias(c) for c in cols]).first().asDict()
+    total, wide = dict(left), list(cols)
+
+    def inside(c: str) -> F.Column:
+        return F.when(F.col(c).between(*map(F.lit, span[c])), F.col(c).cast("double"))
+
+    while wide := [c for c in wide if left[c] > MIDDLE_ROWS]:
+        near = {c: [min(max((total[c] / 2 - below[c]) / left[c] + d / SKETCH_ACCURACY, 0.0), 1.0) for d in (-2, 2)] for c in wide}
+        ends = df.agg(*[F.percentile_approx(inside(c), near[c], SKETCH_ACCURACY).alias(c) for c in wide]).first()
+        # limits that stay are values so frequent that hardly a row lies between them
+        wide = [c for c in wide if tuple(ends[c]) != span[c]]
+        if not wide:
+            break
+        span |= {c: tuple(ends[c]) for c in wide}
+        counts = df.agg(*[F.count_if(F.col(c) < span[c][0]).alias(f"below_{c}") for c in wide],
+                        *[F.count(inside(c)).alias(f"left_{c}") for c in wide]).first()
+        below |= {c: counts[f"below_{c}"] for c in wide}
+        left |= {c: counts[f"left_{c}"] for c in wide}
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), inside(c).alias("value")) for c in cols]))
+    found: dict[str, list] = {c: [] for c in cols}
+    for r in (df.select(cells.alias("cell")).where("cell.value is not null").groupBy("cell.column", "cell.value")
+              .agg(F.count("*").alias("n")).collect()):
+        found[r["column"]].append((r["value"], r["n"]))
+    return {c: _middle(sorted(found[c]), total[c], below[c]) for c in cols}
+
+
+def _middle(counts: list[tuple[float, int]], total: int, below: int) -> float | None:
+    """The median of ``total`` rows, of which ``below`` lie under the counted values."""
+    if not total:
+        return None
+    ends = list(accumulate(n for _, n in counts))
+    low, high = (counts[bisect(ends, rank - below)][0] for rank in ((total - 1) // 2, total // 2))
+    return (low + high) / 2
 
 
 def approx_median_values(df: DataFrame, cols: Sequence[str], accuracy: int = 10_000) -> dict:

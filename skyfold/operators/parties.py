@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyfold.operators.cluster import connected_components
+from skyfold.operators.cluster import linked_components
 from skyfold.session import stored
 
 
@@ -26,7 +26,7 @@ def parties(df: DataFrame, key: str, others: Sequence[str], id_col: str = "Passe
         least = met.groupBy(other).agg(F.min("node").alias("dst"))
         own = met.join(least, other).where(F.col("node") != F.col("dst")).select(F.col("node").alias("src"), "dst")
         links = own if links is None else links.unionByName(own)
-    joined = connected_components(rows.select("node").distinct(), links.distinct())
+    joined = linked_components(rows.select("node").distinct(), stored(links.distinct(), "links"))
     placed = rows.select(id_col, "node").join(joined, "node")
     sizes = placed.groupBy("component").agg(F.min(id_col).alias("party_id"), F.count_distinct(id_col).alias("party_size"))
     return placed.join(sizes, "component").select(id_col, "party_id", "party_size")

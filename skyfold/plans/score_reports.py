@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyfold.operators import calibration, compare, importance, metrics, thresholds, trials
-from skyfold.session import scratch_path, stored
+from skyfold.session import output_folder, stored
 from skyfold.sources import tables
 
 _SCORED = """
@@ -293,11 +293,6 @@ def _scheme_models(spark: SparkSession, data_dir: str, scheme: str) -> list[str]
     return sorted(r["model"] for r in rows)
 
 
-def _study_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
-    """The caller's folder, or a new one in the session's shared folder."""
-    return out_dir.rstrip("/") if out_dir else scratch_path(spark, name)
-
-
 def _mcnemar_pairs(spark: SparkSession, data_dir: str, scheme: str) -> DataFrame:
     scored = scored_scores(spark, data_dir).where(F.col("scheme") == scheme)
     return stored(compare.mcnemar_pairs(scored, _scheme_models(spark, data_dir, scheme)), "mcnemar-pairs")
@@ -309,7 +304,7 @@ def mcnemar_study(spark: SparkSession, data_dir: str, scheme: str = "group_aware
 
     Writes the tables ``pairs`` and ``p_values``, the model x model matrix."""
     pairs = _mcnemar_pairs(spark, data_dir, scheme)
-    base = _study_folder(spark, out_dir, "mcnemar")
+    base = output_folder(spark, out_dir, "mcnemar")
     pairs.write.parquet(f"{base}/pairs")
     compare.pvalue_matrix(pairs, compare.VOTE_MODELS).write.parquet(f"{base}/p_values")
     return pairs
@@ -335,7 +330,7 @@ def calibration_study(spark: SparkSession, data_dir: str, scheme: str = "group_a
     """Ten equal-width reliability bins per model: counts, mean prediction, positive share.
 
     Writes the table ``brier``, the Brier score of each model."""
-    calibration_brier(spark, data_dir, scheme).write.parquet(f"{_study_folder(spark, out_dir, 'calibration')}/brier")
+    calibration_brier(spark, data_dir, scheme).write.parquet(f"{output_folder(spark, out_dir, 'calibration')}/brier")
     scores = tables.oof_scores(spark, data_dir).where(F.col("scheme") == scheme)
     return calibration.calibration_bins(scores)
 
@@ -377,7 +372,7 @@ def ensemble_oof_study(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Writes the table ``vote_sweep``, the vote's accuracy at the 31 coarse thresholds."""
     report, swept = compare.ensemble_report(tables.oof_scores(spark, data_dir))
-    swept.write.parquet(f"{_study_folder(spark, out_dir, 'ensemble')}/vote_sweep")
+    swept.write.parquet(f"{output_folder(spark, out_dir, 'ensemble')}/vote_sweep")
     return report
 
 

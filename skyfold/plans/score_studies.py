@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skyfold.operators import discrimination, isotonic, stacking, thresholds
 from skyfold.operators.compare import VOTE_MODELS
-from skyfold.session import scratch_path, stored
+from skyfold.session import output_folder, stored
 from skyfold.sources import tables
 
 # odds are taken of probabilities within these limits, as 0 and 1 have none
@@ -58,10 +58,6 @@ def honest_threshold_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return thresholds.honest_thresholds(tables.oof_scores(spark, data_dir))
 
 
-def _study_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
-    return out_dir.rstrip("/") if out_dir else scratch_path(spark, name)
-
-
 def isotonic_recalibration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every score beside its value after an isotonic correction learned from the run's other folds.
 
@@ -69,7 +65,7 @@ def isotonic_recalibration(spark: SparkSession, data_dir: str, out_dir: str | No
     out = stored(isotonic.recalibrate(tables.oof_scores(spark, data_dir)), "recalibrated")
     error = lambda p: F.avg(F.pow(F.col(p) - F.col("y_true"), 2))
     (out.groupBy("model", "scheme").agg(error("proba").alias("brier_before"), error("calibrated").alias("brier_after"))
-     .write.parquet(f"{_study_folder(spark, out_dir, 'recalibration')}/brier"))
+     .write.parquet(f"{output_folder(spark, out_dir, 'recalibration')}/brier"))
     return out
 
 
@@ -90,5 +86,5 @@ def stacked_vote_study(spark: SparkSession, data_dir: str, out_dir: str | None =
     measured = [c for p in ("vote", "stacked") for c in (
         F.avg(((F.col(f"{p}_proba") >= 0.5).cast("int") == F.col("y_true")).cast("int")).alias(f"{p}_acc"),
         F.avg(F.pow(F.col(f"{p}_proba") - F.col("y_true"), 2)).alias(f"{p}_brier"))]
-    out.agg(*measured).write.parquet(f"{_study_folder(spark, out_dir, 'stacking')}/scores")
+    out.agg(*measured).write.parquet(f"{output_folder(spark, out_dir, 'stacking')}/scores")
     return out

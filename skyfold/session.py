@@ -66,6 +66,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def output_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    """The caller's folder for result tables, or a new one in the session's shared folder."""
+    return out_dir.rstrip("/") if out_dir else scratch_path(spark, name)
+
+
 def cut_lineage(df):
     """Checkpoint ``df`` to the shared checkpoint folder, computing it once.
 
