@@ -18,13 +18,11 @@ cannot clash.
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyfold.llm.text_arrays import shingles, text_blocks, word_hashes
@@ -127,68 +125,24 @@ def near_pairs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             .where(F.col("likeness") >= min_likeness))
 
 
-def _with_next(docs: DataFrame) -> DataFrame:
-    """``docs`` dealt by ranges of doc_id, each range followed by the document that comes after it.
+def compare_texts(rows: DataFrame, others: Sequence[str], text_col: str = "text") -> DataFrame:
+    """``rows`` with fingerprints in place of texts, for tables that hold several texts side by side.
 
-    Documents go by descending doc_id, nulls last.  Every range (``part``)
-    ends with a copy of the first document of the next range, marked
-    ``extra``; the last range ends with the very first document.  The driver
-    sees one id for each range, and there are four ranges to a shuffle partition.
-    """
-    spark = docs.sparkSession
-    n = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
-                       F.coalesce("doc_id", F.lit(-(1 << 63))).alias("place")).withColumn("about", F.col("place").cast("double"))
-    # rounded ids only choose a range; within it the ids themselves are compared
-    cuts = sorted(set(rows.approxQuantile("about", [i / n for i in range(1, n)], 0.2 / n))) or [0.0]
-    parted = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="about",
-                        outputCol="part").transform(rows)
-    tops = sorted((r["part"], r["top"]) for r in parted.groupBy("part").agg(F.max("place").alias("top")).collect())
-    if not tops:
-        return parted.withColumn("extra", F.lit(0))
-    follow = [(tops[i - 1][1], part) for i, (part, _) in enumerate(tops)]
-    extra = spark.createDataFrame(follow, "place long, part double")
-    heads = parted.drop("part").join(F.broadcast(extra), "place").withColumn("extra", F.lit(1))
-    return parted.withColumn("extra", F.lit(0)).unionByName(heads)
-
-
-def edited_fingerprints(docs: DataFrame) -> DataFrame:
-    """Each text's fingerprint beside that of an edited text and its likeness to that and to the next document.
-
-    The edited text has its last third replaced by as many first code points
-    of the next document (by descending doc_id; the first follows the last).
+    Adds ``fingerprint`` for ``text_col`` and, for each column in ``others``,
+    ``<other>_fingerprint`` and ``near_<other>``: its likeness to ``text_col``.
     """
+    kept = [c for c in rows.columns if c not in (text_col, *others)]
+    added = ["fingerprint", *[name for c in others for name in (f"{c}_fingerprint", f"near_{c}")]]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
         for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            rows = rows if held is None else pa.concat_tables([held, rows])
-            held = rows.slice(rows.num_rows - 1)
-            texts = rows["text"].combine_chunks()
-            part, extra = rows["part"].to_numpy(), rows["extra"].to_numpy()
-            at = np.flatnonzero((part[:-1] == part[1:]) & (extra[:-1] == 0))
-            if not len(at):
-                continue
-            own = texts.to_pylist()
-            edited = []
-            for i in at:
-                cut = len(own[i]) // 3
-                edited.append(own[i][:len(own[i]) - cut] + own[i + 1][:cut])
-            marks, after = signatures(texts), signatures(pa.array(edited, pa.large_string()))
-            yield pa.record_batch({
-                "doc_id": rows["doc_id"].combine_chunks().take(pa.array(at)),
-                "n_chars": pa.array([len(own[i]) for i in at], pa.int64()),
-                "edited_sha256": pa.array([hashlib.sha256(t.encode()).hexdigest() for t in edited]),
-                "fingerprint": pa.array(_hex(marks[at])), "edited_fingerprint": pa.array(_hex(after)),
-                "near_edited": pa.array(likeness(marks[at], after)),
-                "near_next": pa.array(likeness(marks[at], marks[at + 1]))})
-
-    spread = (_with_next(docs).repartition("part")
-              .sortWithinPartitions("part", "extra", F.desc("place"), "text").select("doc_id", "text", "part", "extra"))
-    return spread.mapInArrow(run, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
-                                  "edited_fingerprint string, near_edited double, near_next double")
-
-
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of all documents, with how far an edit of the last third moves them."""
-    return edited_fingerprints(spark.read.parquet(f"{data_dir}/documents.parquet"))
+            own = signatures(batch.column(len(kept)))
+            columns = [pa.array(_hex(own), pa.string())]
+            for i in range(len(others)):
+                marks = signatures(batch.column(len(kept) + 1 + i))
+                columns += [pa.array(_hex(marks), pa.string()), pa.array(likeness(own, marks), pa.float64())]
+            yield pa.record_batch([*batch.columns[:len(kept)], *columns], names=kept + added)
+
+    kinds = [f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in kept]
+    kinds += [f"`{c}` {'double' if c.startswith('near_') else 'string'}" for c in added]
+    return rows.select(*kept, text_col, *others).mapInArrow(run, ", ".join(kinds))

@@ -1,4 +1,4 @@
-"""Rows that are easy to get wrong: clashing column names, very large ids, special strings, tiny samples."""
+"""Rows that are easy to get wrong: clashing column names, special strings, tiny samples."""
 
 import os
 
@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from skyfold.llm import fingerprints, line_runs, mixing, near_copies, packing, top_k, toxicity
+from skyfold.llm import line_runs, mixing, near_copies, packing, top_k, toxicity
 from skyfold.llm.rows import sampled
 
 CLASHING = ["_id", "_key", "_source", "_size", "_drops", "_drop_id", "_clean", "_first", "_best", "_take", "row", "id", "n_docs"]
@@ -24,17 +24,6 @@ def test_columns_with_clashing_names_come_through(docs):
     assert all(r[c] == f"{c} {r.doc_id}" for r in out.collect() for c in CLASHING)
 
 
-def test_edited_texts_follow_ids_too_large_for_doubles(spark):
-    import hashlib
-
-    ids = [2**53 + i for i in range(8)]
-    texts = [chr(97 + i) * 30 for i in range(8)]
-    got = fingerprints.edited_fingerprints(spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")).collect()
-    after = {i: t for i, t in zip(ids, [texts[-1]] + texts[:-1])}
-    assert {r.doc_id: r.edited_sha256 for r in got} == {
-        i: hashlib.sha256((t[:20] + after[i][:10]).encode()).hexdigest() for i, t in zip(ids, texts)}
-
-
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs vocabulary files")
 def test_special_strings_in_capitals_are_plain_text():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from skyfold.llm import fingerprints, language, packing, token_counts, toxicity
@@ -14,21 +15,19 @@ from skyfold.llm import fingerprints, language, packing, token_counts, toxicity
 FOLDER = os.environ["TOKENIZER_DIR"]
 
 
-def test_edited_fingerprints(docs, no_docs, rows):
-    got = fingerprints.edited_fingerprints(docs).collect()
+def test_fingerprints_of_texts_side_by_side(spark, docs, rows):
+    sides = docs.select("doc_id", "text", F.col("text").alias("same"), F.concat(F.coalesce("text", F.lit("")), F.lit(" more words")).alias("longer"))
+    got = fingerprints.compare_texts(sides, ["same", "longer"]).collect()
     assert len(got) == len(rows)
-    ordered = [r[1] or "" for r in sorted(rows, key=lambda r: (-r[0], r[1] or ""))]
-    expected = []
-    for i, text in enumerate(ordered):
-        after, cut = ordered[(i + 1) % len(ordered)], len(text) // 3
-        expected.append(hashlib.sha256((text[:len(text) - cut] + after[:cut]).encode()).hexdigest())
-    assert sorted(r.edited_sha256 for r in got) == sorted(expected)
-    assert all(0 <= r.near_edited <= 1 and 0 <= r.near_next <= 1 for r in got)
+    texts = {r[0]: r[1] for r in rows}
     by_text = {}
     for r in got:
-        by_text.setdefault(dict((x[0], x[1]) for x in rows)[r.doc_id], set()).add(r.fingerprint)
+        assert r.near_same == 1 and r.same_fingerprint == r.fingerprint
+        words = (texts[r.doc_id] or "").lower().split()
+        a, b = ({tuple(w[i:i + 5]) for i in range(max(len(w) - 4, 1))} if w else set() for w in (words, words + ["more", "words"]))
+        assert abs(r.near_longer - len(a & b) / len(a | b)) < 0.2
+        by_text.setdefault(texts[r.doc_id], set()).add(r.fingerprint)
     assert all(len(marks) == 1 for marks in by_text.values())
-    assert fingerprints.edited_fingerprints(no_docs).count() == 0
 
 
 def test_near_pairs_are_verified(docs):
