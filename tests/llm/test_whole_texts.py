@@ -1,6 +1,5 @@
 """Operators that answer for each text: fingerprints, languages, token counts, toxicity, packing."""
 
-import hashlib
 import os
 import random
 import zlib
