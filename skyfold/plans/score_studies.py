@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfold.operators import discrimination, isotonic, stacking, thresholds
+from skyfold.functions.columns import floor_bucket
+from skyfold.operators import discrimination, isotonic, segments, stacking, thresholds, trials
 from skyfold.operators.compare import VOTE_MODELS
 from skyfold.session import output_folder, stored
 from skyfold.sources import tables
@@ -88,3 +89,33 @@ def stacked_vote_study(spark: SparkSession, data_dir: str, out_dir: str | None =
         F.avg(F.pow(F.col(f"{p}_proba") - F.col("y_true"), 2)).alias(f"{p}_brier"))]
     out.agg(*measured).write.parquet(f"{output_folder(spark, out_dir, 'stacking')}/scores")
     return out
+
+
+ERROR_SEGMENT_REPORT_SQL = """
+WITH s AS (SELECT DISTINCT * FROM oof_scores),
+t AS (SELECT DISTINCT PassengerId, HomePlanet, Destination, CryoSleep::VARCHAR AS CryoSleep, VIP::VARCHAR AS VIP,
+             CASE WHEN Cabin <> '' THEN split_part(Cabin, '/', 1) END AS Deck,
+             CASE WHEN NOT isnan(Age) THEN FLOOR(Age / 10)::BIGINT::VARCHAR END AS Age_Group FROM passenger_train),
+j AS (SELECT s.*, ((proba >= CASE WHEN model = 'catboost' THEN 0.4725::DOUBLE ELSE 0.5::DOUBLE END)::INTEGER = y_true)::INTEGER AS hit,
+             t.* EXCLUDE (PassengerId) FROM s LEFT JOIN t USING (PassengerId)),
+d AS (""" + "\nUNION ALL ".join(
+    f"SELECT model, scheme, proba, y_true, hit, '{c}' AS dimension, COALESCE({c}, '__NA__') AS level FROM j"
+    for c in ("HomePlanet", "Destination", "CryoSleep", "VIP", "Deck", "Age_Group")) + """),
+r AS (SELECT model, scheme, AVG(hit) AS run_acc FROM j GROUP BY ALL)
+SELECT model, scheme, dimension, level, COUNT(*) AS n, AVG(hit) AS acc, AVG(hit) - ANY_VALUE(run_acc) AS acc_gap,
+       AVG((proba - y_true) * (proba - y_true)) AS brier, AVG(proba) - AVG(y_true) AS bias
+FROM d JOIN r USING (model, scheme) GROUP BY model, scheme, dimension, level
+"""
+
+
+def error_segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy, Brier score and bias of each run per home planet, destination, sleep, VIP, deck and age group."""
+    deck = F.get(F.split(F.when(F.col("Cabin") != "", F.col("Cabin")), "/"), F.lit(0))
+    dimensions = {c: F.col(c) for c in ("HomePlanet", "Destination", "CryoSleep", "VIP")}
+    dimensions |= {"Deck": deck, "Age_Group": floor_bucket("Age", 10).cast("long")}
+    return segments.segment_errors(tables.oof_scores(spark, data_dir), tables.labelled(spark, data_dir), dimensions)
+
+
+def search_budget_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model family, the best score to expect from every smaller number of search trials, and their duration."""
+    return trials.budget_curve(tables.search_trials(spark, data_dir))

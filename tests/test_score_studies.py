@@ -15,6 +15,7 @@ from tests.conftest import data_root, duck_for
 CASES = [
     ("discrimination_report", ss.discrimination_report, ss.DISCRIMINATION_REPORT_SQL),
     ("honest_threshold_study", ss.honest_threshold_study, ss.HONEST_THRESHOLD_STUDY_SQL),
+    ("error_segment_report", ss.error_segment_report, ss.ERROR_SEGMENT_REPORT_SQL),
 ]
 SCORES = "PassengerId string, model string, scheme string, fold int, y_true int, proba double"
 
@@ -23,7 +24,8 @@ SCORES = "PassengerId string, model string, scheme string, fold int, y_true int,
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, folder, name, job, sql):
     data_dir = os.path.join(data_root(), folder)
-    assert_same(spark_pdf(job(spark, data_dir)), duck_for(data_dir).execute(sql).df(), ["model", "scheme"])
+    assert_same(spark_pdf(job(spark, data_dir)), duck_for(data_dir).execute(sql).df(),
+                ["model", "scheme", *(["dimension", "level"] if name == "error_segment_report" else [])])
 
 
 def made_up_scores(n=600, folds=4, seed=1):
@@ -113,3 +115,35 @@ def test_studies_write_their_tables(spark, small_dir, tmp_path):
     written = spark.read.parquet(f"{tmp_path}/b/scores").first()
     right = votes.agg(F.avg(((F.col("stacked_proba") >= 0.5).cast("int") == F.col("y_true")).cast("int"))).first()[0]
     assert written.stacked_acc == right and 0 < written.stacked_brier < 0.25
+
+
+def test_budget_curve_averages_all_choices(spark):
+    from datetime import datetime, timedelta
+    from itertools import combinations
+
+    from skyfold.operators.trials import budget_curve
+    start = datetime(2024, 1, 1)
+    scores = [0.7, 0.9, 0.8, 0.8, 0.75, None, float("nan")]
+    rows = [("f", s, start, start + timedelta(seconds=1.5 * i) if i else None) for i, s in enumerate(scores)] + [("g", 0.5, start, None)]
+    got = budget_curve(spark.createDataFrame(rows, "family string, cv_accuracy double, started_at timestamp, finished_at timestamp")).collect()
+    curve = {(r.family, r.n_trials): (r.expected_best, r.expected_seconds) for r in got}
+    for k in range(1, 6):
+        best = [max(c) for c in combinations(scores[:5], k)]
+        assert curve["f", k] == pytest.approx((sum(best) / len(best), k * 3.75))
+    assert len(curve) == 6 and curve["g", 1] == (0.5, None)
+
+
+def test_model_jobs_write_their_tables_without_being_asked(spark, small_dir):
+    import glob
+
+    from skyfold.plans import models
+    from skyfold.session import checkpoint_dir
+    base = checkpoint_dir(spark).removeprefix("file:")
+    oof = models.logistic_oof(spark, small_dir)
+    folder = max(glob.glob(f"{base}/oof-*"), key=os.path.getmtime)
+    written = spark.read.parquet(f"{folder}/oof")
+    assert sorted(written.select(*oof.columns).collect()) == sorted(oof.collect())
+    assert spark.read.parquet(f"{folder}/fold_metrics").where("fit_seconds > 0 and infer_seconds > 0").count() == 5
+    metrics = models.logistic_comparison_metrics(spark, small_dir)
+    folder = max(glob.glob(f"{base}/comparison-*"), key=os.path.getmtime)
+    assert spark.read.csv(f"{folder}/metrics_logistic_regression", header=True).count() == metrics.count() == 6
