@@ -72,7 +72,7 @@ def _any_within(a: np.ndarray, b: np.ndarray, eps2: float) -> np.ndarray:
     return hit
 
 
-def _touch(a: np.ndarray, b: np.ndarray, eps2: float) -> bool:
+def touch(a: np.ndarray, b: np.ndarray, eps2: float) -> bool:
     """Is some row of ``a`` within eps of some row of ``b``?
 
     Only rows within eps of the other side's bounding box are compared, and the
@@ -201,7 +201,7 @@ def density_clusters(df: DataFrame, coords: Sequence[str], eps: float = 0.666, m
         for gid, g in guest.groupby("cell_id"):
             g_core = g[g["core"]]
             if len(home_core) and len(g_core):
-                if _touch(home_core[xs].to_numpy(float), g_core[xs].to_numpy(float), eps2):
+                if touch(home_core[xs].to_numpy(float), g_core[xs].to_numpy(float), eps2):
                     rows.append(("edge", hid, gid))
             # non-core guests next to a core home site, and vice versa
             if len(home_core):
@@ -261,7 +261,7 @@ def _finish_pairwise(df, coords, sites, cells, staged, grouped_keys, xs, cell_co
             hid = home["cell_id"].iloc[0]
             a = home[xs].to_numpy(float)
             for gid, g in guest.groupby("cell_id"):
-                if _touch(g[xs].to_numpy(float), a, eps2):
+                if touch(g[xs].to_numpy(float), a, eps2):
                     rows.append((hid, gid))
         return pd.DataFrame(rows, columns=["src", "dst"])
 

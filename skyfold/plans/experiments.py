@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from skyfold.operators import learners, recipes, thresholds, validation
 from skyfold.operators.metrics import Z95
-from skyfold.plans import models
+from skyfold.plans import clustering, models
 from skyfold.operators.cluster import NOISE
 from skyfold.plans.models import BOOSTING_ROUNDS, GROUP_AWARE, STRATIFIED
 from skyfold.sources import tables
@@ -150,10 +150,7 @@ def raw_cabin_leakage_study(spark: SparkSession, data_dir: str, rounds: int = BO
                                        "gap_strat_minus_group double")
 
 
-EPS_GRID = (0.45, 0.55, 0.6, 0.666, 0.75, 0.85, 1.0)
-
-
-def eps_ablation_study(spark: SparkSession, data_dir: str, radii: Sequence[float] = EPS_GRID,
+def eps_ablation_study(spark: SparkSession, data_dir: str, radii: Sequence[float] = clustering.RADII,
                        rounds: int = BOOSTING_ROUNDS) -> DataFrame:
     """Re-cluster at each radius: cluster and noise counts among labelled passengers,
     and group-aware accuracy of the catboost model (decided at 0.4725)."""

@@ -2,8 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
+from skyfold.operators import cluster_levels
 from skyfold.operators.cluster import density_clusters, reach_offsets
 from skyfold.plans import clustering
 from tests.brute import dbscan
@@ -69,3 +71,38 @@ def test_cabin_clusters_match_all_pairs(spark, small_dir):
     expected = dbscan([p["PassengerId"] for p in points],
                       [(p["z_deck"], p["z_num"], p["z_side"]) for p in points], 0.666, 2)
     assert got == expected
+
+
+def test_levels_equal_all_pairs_clusters_at_every_radius(spark):
+    rng = np.random.default_rng(11)
+    x = np.concatenate([rng.normal(0, 0.4, (60, 3)), rng.uniform(-4, 4, (90, 3)), np.repeat([[9.0, 9.0, 9.0]], 3, axis=0)])
+    ids = [f"p{i:03d}" for i in range(len(x))]
+    points = spark.createDataFrame([(i, *map(float, r)) for i, r in zip(ids, x)], "PassengerId string, a double, b double, c double")
+    radii = [0.3, 0.55, 0.8, 1.3]
+    members, levels = cluster_levels.density_levels(points, ["a", "b", "c"], radii)
+    found = members.join(levels, "cell").collect()
+    assert len(found) == len(ids) * len(radii)
+    for eps in radii:
+        got = {r.PassengerId: None if r.noise else r.component for r in found if r.eps == eps}
+        want = dbscan(ids, x, eps, 2)
+        first = {}
+        for i in ids:
+            first.setdefault(want[i], i)
+        assert got == {i: None if want[i] == -1 else first[want[i]] for i in ids}
+
+
+def test_cluster_tree_holds_every_passenger_at_every_radius(spark, small_dir):
+    rows = clustering.cabin_cluster_tree(spark, small_dir).collect()
+    assert len({(r.eps, r.cluster) for r in rows}) == len(rows)
+    assert len({sum(r.passengers for r in rows if r.eps == eps) for eps in clustering.RADII}) == 1
+    noise = [sum(r.passengers for r in rows if r.eps == eps and r.cluster == -1) for eps in clustering.RADII]
+    assert noise == sorted(noise, reverse=True)
+    for eps, wider in zip(clustering.RADII, clustering.RADII[1:]):
+        size = {r.cluster: r.passengers for r in rows if r.eps == wider}
+        for r in rows:
+            if r.eps == eps and r.cluster >= 0:
+                assert r.passengers <= size[r.next_cluster]
+    assert all(r.next_cluster is None for r in rows if r.eps == 1.0 or r.cluster == -1)
+    profile = clustering.cluster_profile(spark, small_dir).first()
+    assert profile.n_clusters_train == sum(r.labelled > 0 for r in rows if r.eps == 0.666)
+    assert profile.n_noise_train == sum(r.labelled for r in rows if r.eps == 0.666 and r.cluster == -1)
