@@ -41,6 +41,8 @@ _BASE = 0xD1342543DE82EF95
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _PLACE_BITS = np.uint64(28)
 _RANKS = "core long, whole long, doc long, begin long, n long, least long"
+_SNIPPETS = "doc long, begin long, n long, least long, bytes binary"
+_ROWS_AT_ONCE = 8192
 
 
 class _Ranker:
@@ -143,6 +145,19 @@ def _sift(ranked: DataFrame) -> tuple[DataFrame, DataFrame]:
     return found.where("not mixed").select("doc", "begin", "n").unionByName(alike.select("doc", "begin", "n")), kinds.select("one.*")
 
 
+def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A snippet for each of the parts of ``(doc, bytes, begin, n, least)``; a text is taken up once, however many parts it has."""
+    for batch in batches:
+        parts = [batch.column(i).to_numpy(zero_copy_only=False) for i in (2, 3, 4)]
+        for doc, value, begin, n, least in zip(batch.column(0), batch.column(1), *parts):
+            raw = value.as_py()
+            for i in range(0, len(begin), _ROWS_AT_ONCE):
+                first, size, far = (part[i:i + _ROWS_AT_ONCE] for part in (begin, n, least))
+                cut = [raw[a:b] for a, b in zip(first.tolist(), (first + size + (LENGTH - 1)).tolist())]
+                yield pa.record_batch([pa.array(np.full(len(first), doc.as_py())), pa.array(first), pa.array(size), pa.array(far),
+                                       pa.array(cut, pa.binary())], names=["doc", "begin", "n", "least", "bytes"])
+
+
 def _doc_key(id_col: str, text_col: str) -> Column:
     return F.xxhash64(id_col, text_col)
 
@@ -161,15 +176,15 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     repeated, open_runs = _sift(texts.mapInArrow(rank, _RANKS))
     wanted = open_runs.groupBy("doc").agg(F.collect_list(F.struct("begin", "n", "least")).alias("parts"))
-    bytes_of = F.substring(F.encode("text", "UTF-8"), F.col("part.begin").cast("int") + 1, F.col("part.n").cast("int") + (LENGTH - 1))
-    snippets = stored(texts.dropDuplicates(["doc"]).join(wanted, "doc").withColumn("part", F.explode("parts"))
-                      .select("doc", "part.*", bytes_of.alias("bytes")), "snippets")
+    cut_out = texts.dropDuplicates(["doc"]).join(wanted, "doc").select(
+        "doc", F.encode("text", "UTF-8").alias("bytes"), "parts.begin", "parts.n", "parts.least")
+    place = (F.col("begin") + F.col("least")).alias("place")
+    snippets = stored(cut_out.mapInArrow(_cut_out, _SNIPPETS).select("*", place), "snippets")
     in_blocks, open_blocks = _sift(_split(snippets, _blocks))
-    inner = open_blocks.select("doc", F.col("begin").alias("at"), F.col("n").alias("m"), F.col("least").alias("far"))
+    inner = open_blocks.select("doc", F.col("begin").alias("at"), F.col("n").alias("m"), F.col("least").alias("far"), place)
     # a block belongs to the one snippet of its text that has the same least prefix and holds it
-    held = ((F.col("at") + F.col("far") == F.col("begin") + F.col("least")) & (F.col("at") >= F.col("begin"))
-            & (F.col("at") < F.col("begin") + F.col("n")))
-    blocks = (snippets.join(inner, "doc").where(held)
+    held = (F.col("at") >= F.col("begin")) & (F.col("at") < F.col("begin") + F.col("n"))
+    blocks = (snippets.join(inner, ["doc", "place"]).where(held)
               .select("doc", F.col("at").alias("begin"), F.col("m").alias("n"), F.col("far").alias("least"),
                       F.substring("bytes", (F.col("at") - F.col("begin") + 1).cast("int"), F.col("m").cast("int") + (LENGTH - 1)).alias("bytes")))
     single, _ = _sift(_split(blocks, _strings))

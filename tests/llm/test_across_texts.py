@@ -4,6 +4,7 @@ import hashlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from skyfold.llm import line_runs, mixing, near_copies, repeats, top_k
@@ -140,3 +141,12 @@ def test_top_k_matches_brute_force(spark):
         best = [i for i in np.lexsort((np.arange(900), -score)) if i != q][:10]
         expected += [(q, rank, i, score[i]) for rank, i in enumerate(best, 1)]
     assert sorted(map(tuple, got)) == sorted(expected)
+
+
+def test_all_parts_of_a_text_are_cut_out_of_it_in_one_go():
+    text = bytes(range(256)) * 3
+    batch = pa.record_batch([pa.array([7]), pa.array([text]), pa.array([[0, 5, 300]]), pa.array([[1, 3, 2]]), pa.array([[0, 1, 4]])],
+                            names=["doc", "bytes", "begin", "n", "least"])
+    rows = [r for part in repeats._cut_out(iter([batch])) for r in part.to_pylist()]
+    assert [(r["doc"], r["begin"], r["n"], r["least"]) for r in rows] == [(7, 0, 1, 0), (7, 5, 3, 1), (7, 300, 2, 4)]
+    assert [r["bytes"] for r in rows] == [text[0:200], text[5:207], text[300:501]]
