@@ -106,3 +106,22 @@ def test_cluster_tree_holds_every_passenger_at_every_radius(spark, small_dir):
     profile = clustering.cluster_profile(spark, small_dir).first()
     assert profile.n_clusters_train == sum(r.labelled > 0 for r in rows if r.eps == 0.666)
     assert profile.n_noise_train == sum(r.labelled for r in rows if r.eps == 0.666 and r.cluster == -1)
+
+
+def test_tasks_do_not_hold_more_of_their_neighbourhood_when_it_has_more_sites(spark, monkeypatch):
+    from skyfold.operators import cluster
+    sizes = spark.sparkContext.accumulator(0)
+    whole = cluster.touch
+
+    def counted(a, b, eps2):
+        sizes.add(len(a) + len(b))
+        return whole(a, b, eps2)
+
+    monkeypatch.setattr(cluster, "touch", counted)
+    compared = []
+    for n in (2_000, 20_000):
+        before = sizes.value
+        got = _run(spark, [(f"p{i:05d}", i * 8.0 / n, 0.0, 0.0) for i in range(n)], 0.5, 2)
+        assert set(got.values()) == {0} and len(got) == n
+        compared.append(sizes.value - before)
+    assert compared[1] < 2 * compared[0]
