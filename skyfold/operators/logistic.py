@@ -1,0 +1,221 @@
+"""Logistic regressions over the same rows, fitted side by side.
+
+Each pass over the rows adds up loss, gradient and curvature of all fits, and
+every fit takes its own Newton step from its sums.  So a handful of passes fits
+all folds and settings together, whatever their number.  The sums have a fixed
+size: one number for each pair of features and fit.
+
+Over many rows the first steps are taken on a share of them, which only gives
+the last steps a better start: every fit ends on a step from all of its rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skyfold.session import stored
+
+X = "x"
+START_ROWS = 100_000
+SUMS_AT_ONCE = 10_000_000
+MAX_PASSES = 100
+CLOSE = 1e-10
+TINY = 1e-10
+MAX_SIGNS = 2_000
+CONSTANT = 1e-9
+
+
+@dataclass(frozen=True)
+class Fit:
+    """One regression: as scikit-learn's ``C`` and ``penalty``, over all rows outside the fold ``held_out``."""
+
+    C: float
+    penalty: str
+    held_out: int
+    weights: np.ndarray | None = None      # one for each feature
+    intercept: float = 0.0
+
+
+def as_rows(df: DataFrame, vector: str, keep: Sequence[str]) -> DataFrame:
+    """``keep`` and the features as an array, stored so that every pass reads them as they are."""
+    return stored(df.select(*keep, vector_to_array(vector).alias(X)), "logistic")
+
+
+def matrix(batch: pa.RecordBatch) -> np.ndarray:
+    """The features of a batch, one row each."""
+    return batch[X].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
+
+
+def log_odds(fits: Sequence[Fit], x: np.ndarray) -> np.ndarray:
+    """A column of log-odds for each fit."""
+    return x @ np.array([f.weights for f in fits]).T + np.array([f.intercept for f in fits])
+
+
+def chance(odds: np.ndarray) -> np.ndarray:
+    """The probability at given log-odds."""
+    return np.exp(-np.logaddexp(0, -odds))
+
+
+def _sums(rows: DataFrame, fold: str, label: str, held: np.ndarray, at: np.ndarray, mean: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """For each fit, at its weights ``at``: loss, gradient and curvature over its rows, in one line."""
+    fits, d = at.shape
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((fits, 1 + d + d * d))
+        for batch in batches:
+            x = np.column_stack([(matrix(batch) - mean) * scale, np.ones(len(batch))])
+            y = batch[label].to_numpy()[:, None]
+            used = batch[fold].to_numpy()[:, None] != held
+            odds = x @ at.T
+            p = chance(odds)
+            sums[:, 0] += (used * (np.logaddexp(0, odds) - y * odds)).sum(axis=0)
+            sums[:, 1:1 + d] += (used * (p - y)).T @ x
+            for i, w in enumerate((used * p * (1 - p)).T):
+                sums[i, 1 + d:] += ((x * w[:, None]).T @ x).ravel()
+        yield pa.RecordBatch.from_pydict({"fit": pa.array(range(fits), pa.int32()), "sums": [s.tobytes() for s in sums]})
+
+    def total(parts: pa.Table) -> pa.Table:
+        out = sum(np.frombuffer(s.as_buffer()) for s in parts["sums"])
+        return pa.table({"fit": parts["fit"][:1], "sums": [out.tobytes()]})
+
+    kind = "fit int, sums binary"
+    found = rows.select(fold, label, X).mapInArrow(add, kind).groupBy("fit").applyInArrow(total, kind).collect()
+    return np.array([np.frombuffer(r["sums"]) for r in sorted(found, key=lambda r: r["fit"])])
+
+
+def _lasso(curve: np.ndarray, pull: np.ndarray, cost: np.ndarray, z: np.ndarray) -> np.ndarray:
+    """The ``z`` with the least ``z curve z / 2 - pull z + cost |z|``.
+
+    With the signs of ``z`` known this is a linear system.  Its solution is
+    approached until a sign changes, and a zero is freed when that lowers the value.
+    """
+    curve = curve + np.eye(len(z)) * TINY * np.diag(curve).max()      # features may be sums of others
+    free = cost == 0
+    sign = np.sign(z)
+    for _ in range(MAX_SIGNS):
+        on = np.nonzero(free | (sign != 0))[0]
+        q, r = curve[np.ix_(on, on)], pull[on] - cost[on] * sign[on]
+        old, new = z[on], np.linalg.solve(q, r)
+        turned = np.nonzero((old * new < 0) & ~free[on])[0]
+        share = np.append(np.sort(old[turned] / (old[turned] - new[turned])), 1.0)
+        points = old + share[:, None] * (new - old)
+        points[np.abs(points) < 1e-14] = 0.0
+        values = ((points @ q) * points).sum(axis=1) / 2 - points @ pull[on] + np.abs(points) @ cost[on]
+        z = np.zeros_like(z)
+        z[on] = points[np.argmin(values)]
+        sign = np.sign(z)
+        if np.argmin(values) < len(share) - 1 or len(turned):
+            continue
+        slope = curve @ z - pull
+        over = np.where(free | (sign != 0), 0.0, np.abs(slope) - cost)
+        j = np.argmax(over)
+        if not over[j] > 1e-10:
+            break
+        sign[j] = -np.sign(slope[j])
+    return z
+
+
+def _newton(sums, held: np.ndarray, n: np.ndarray, cost: np.ndarray, lasso: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The weights of each fit with the least mean loss and penalty, from ``at``.  ``n``: rows of each fit."""
+    d = at.shape[1]
+    best, lowest, trial, open_ = at.copy(), np.full(len(at), np.inf), at.copy(), np.arange(len(at))
+    for _ in range(MAX_PASSES):
+        going = []
+        for i, s in zip(open_, sums(held[open_], trial[open_])):
+            apart = np.isfinite(cost[i])
+            price = np.where(apart, cost[i], 1.0)
+            penalty = lambda z: price @ np.abs(z) if lasso[i] else price @ z ** 2 / 2
+            s = s / n[i]
+            value = s[0] + penalty(trial[i])
+            if value > lowest[i] * (1 + 1e-9):     # too far: half the way
+                trial[i] = (best[i] + trial[i]) / 2
+                going.append(i)
+                continue
+            best[i], lowest[i] = trial[i], value
+            slope, curve = s[1:1 + d] * apart, s[1 + d:].reshape(d, d) * np.outer(apart, apart)
+            pull = curve @ best[i] - slope
+            trial[i] = _lasso(curve, pull, price, best[i]) if lasso[i] else np.linalg.lstsq(curve + np.diag(price), pull)[0]
+            step = trial[i] - best[i]
+            gain = value - (s[0] + slope @ step + step @ curve @ step / 2 + penalty(trial[i]))
+            if gain > CLOSE * value:
+                going.append(i)
+        open_ = np.array(going, int)
+        if not going:
+            return trial
+    return best
+
+
+def fit_all(rows: DataFrame, fits: Sequence[Fit], fold: str = "fold", label: str = "label") -> list[Fit]:
+    """``fits`` with their weights and intercepts, fitted to ``rows`` (see ``as_rows``).
+
+    Features are scaled to unit deviation over a fit's rows before the penalty
+    applies, as in Spark's own logistic regression; the intercept is free.
+    """
+    moments = rows.groupBy(fold).agg(
+        F.count("*").alias("n"), F.sum(label).alias("positive"),
+        Summarizer.metrics("mean", "variance").summary(array_to_vector(X)).alias("of")).collect()
+    folds, n = np.array([r[fold] for r in moments]), np.array([r["n"] for r in moments], float)
+    positive = np.array([r["positive"] for r in moments], float)
+    means, spreads = (np.array([r["of"][m].toArray() for r in moments]) for m in ("mean", "variance"))
+
+    def over(some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Mean and deviation over the folds ``some``."""
+        mean = n[some] @ means[some] / n[some].sum()
+        squares = (n[some] - 1) @ spreads[some] + n[some] @ (means[some] - mean) ** 2
+        return mean, np.sqrt(squares / max(n[some].sum() - 1, 1))
+
+    mean, deviation = over(folds == folds)
+    scale = np.divide(1.0, deviation, out=np.zeros_like(deviation), where=deviation > 0)
+    out: list[Fit | None] = [None] * len(fits)
+    ready = []
+    for i, f in enumerate(fits):
+        own = folds != f.held_out
+        if not own.any():
+            raise ValueError(f"no rows outside fold {f.held_out}")
+        if positive[own].sum() in (0, n[own].sum()):    # one class only
+            out[i] = replace(f, weights=np.zeros(len(mean)), intercept=np.inf if positive[own].sum() else -np.inf)
+        else:
+            ready.append((i, n[own].sum(), over(own)[1] * scale))
+    share = START_ROWS / n.sum()
+    few = stored(rows.sample(share, seed=1), "start") if share < 0.25 else None
+    d = len(mean) + 1
+    at_once = max(1, SUMS_AT_ONCE // d ** 2)
+    for group in (ready[i:i + at_once] for i in range(0, len(ready), at_once)):
+        index, size, ratio = [g[0] for g in group], np.array([g[1] for g in group]), np.array([g[2] for g in group])
+        held = np.array([fits[i].held_out for i in index])
+        lasso = np.array([fits[i].penalty == "l1" for i in index])
+        strength = np.array([1 / fits[i].C for i in index]) / size
+        cost = strength[:, None] * np.where(lasso[:, None], ratio, ratio ** 2)
+        cost = np.column_stack([np.where(ratio > CONSTANT, cost, np.inf), np.zeros(len(group))])     # constant features get no weight
+        at = np.zeros((len(group), d))
+        if few is not None:
+            at = _newton(lambda h, w: _sums(few, fold, label, h, w, mean, scale), held, size * share, cost, lasso, at)
+        at = _newton(lambda h, w: _sums(rows, fold, label, h, w, mean, scale), held, size, cost, lasso, at)
+        for i, w in zip(index, at):
+            weights = w[:-1] * scale
+            out[i] = replace(fits[i], weights=weights, intercept=float(w[-1] - weights @ mean))
+    return out
+
+
+def right_counts(rows: DataFrame, fits: Sequence[Fit], threshold: float = 0.5, fold: str = "fold", label: str = "label") -> list[tuple[int, int]]:
+    """For each fit, how many rows of its held-out fold it decides as their label says, and how many there are."""
+    held = np.array([f.held_out for f in fits])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        right, n = np.zeros(len(fits), np.int64), np.zeros(len(fits), np.int64)
+        for batch in batches:
+            own = batch[fold].to_numpy()[:, None] == held
+            hit = (chance(log_odds(fits, matrix(batch))) >= threshold) == (batch[label].to_numpy()[:, None] > 0)
+            right, n = right + (own & hit).sum(axis=0), n + own.sum(axis=0)
+        yield pa.RecordBatch.from_pydict({"fit": pa.array(range(len(fits)), pa.int32()), "right": right, "n": n})
+
+    sums = rows.select(fold, label, X).mapInArrow(count, "fit int, right long, n long").groupBy("fit").agg(F.sum("right"), F.sum("n"))
+    return [(r[1], r[2]) for r in sorted(sums.collect())]

@@ -1,0 +1,48 @@
+"""Logistic fits that share their passes agree with Spark's own, one at a time."""
+
+import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import functions as F
+
+from skyfold.operators import learners, logistic, search
+
+NAMES = list("abcde")
+
+
+def _rows(spark, n=3000):
+    """Made-up rows: ``d`` is 1 where ``c`` is above 0, ``e`` varies in fold 0 only."""
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(n, 5)) * [1, 5, 0.1, 1, 1] + [0, 50, 0, 0, 0]
+    x[:, 3], x[:, 4] = x[:, 2] > 0, np.where(np.arange(n) % 3 == 0, x[:, 4], 7.0)
+    y = rng.random(n) < 1 / (1 + np.exp(-(x[:, 0] - 0.3 * (x[:, 1] - 50) + x[:, 3])))
+    return spark.createDataFrame([(str(i), i % 3, float(y[i]), *map(float, x[i])) for i in range(n)],
+                                 "PassengerId string, fold int, label double, " + ", ".join(f"{c} double" for c in NAMES))
+
+
+def test_fits_equal_sparks_own(spark, monkeypatch):
+    monkeypatch.setattr(logistic, "START_ROWS", 300)      # so that the first steps see a share of the rows
+    vectors = learners.assembled(_rows(spark).coalesce(1), NAMES, ["fold", "label"]).cache()
+    rows = logistic.as_rows(vectors, learners.VECTOR, ["fold", "label"])
+    fits = logistic.fit_all(rows, [logistic.Fit(c, p, f) for c, p, f in ((0.01, "l1", 0), (1.0, "l2", 0), (0.1, "l1", 1))])
+    for f in fits:
+        train = vectors.where(F.col("fold") != f.held_out)
+        own = LogisticRegression(regParam=1 / (f.C * train.count()), elasticNetParam=float(f.penalty == "l1"), tol=1e-8).fit(train)
+        assert np.allclose(f.weights, own.coefficients.toArray(), atol=1e-4)
+        assert abs(f.intercept - own.intercept) < 1e-3
+
+
+def test_folds_and_settings_share_their_passes(spark, monkeypatch):
+    rows, passes = _rows(spark), []
+    sums = logistic._sums
+    monkeypatch.setattr(logistic, "_sums", lambda *a: passes.append(1) or sums(*a))
+    settings = [{"C": c, "penalty": p} for c in (0.01, 1.0, 100.0) for p in ("l1", "l2")]
+    scores = search.cv_score_settings(rows, NAMES, [], settings, lambda s: learners.logistic(**s))
+    assert len(passes) < 15
+    assert len(scores) == 6 and all(0.5 < v < 1 for v in scores.values())
+
+
+def test_training_rows_of_one_class(spark):
+    rows = spark.createDataFrame([(i % 2, float(i % 2), [float(i)]) for i in range(20)], "fold int, label double, x array<double>")
+    fits = logistic.fit_all(rows, [logistic.Fit(1.0, "l2", f) for f in (0, 1)])
+    assert [f.intercept for f in fits] == [float("inf"), float("-inf")]
+    assert logistic.right_counts(rows, fits) == [(0, 10), (0, 10)]
