@@ -1,12 +1,13 @@
 """Isotonic recalibration of out-of-fold probabilities by pooling adjacent violators across the cluster.
 
 For each held-out fold a non-decreasing function with the least squared error is
-fitted to the run's other folds.  Rows are counted per distinct probability and
-dealt by ranges of it; each range pools its own violators into blocks, and one
-task for each function pools the blocks of all ranges, which gives the same
-blocks as pooling all rows at once.
+fitted to the run's other folds.  Labels are counted per distinct probability and
+dealt once, by ranges of it.  The task of a range pools its violators into blocks for
+every held-out fold, and one task for each function pools the blocks of all ranges,
+which gives the same blocks as pooling all rows at once.  Scores meet the blocks of
+their own range, so they stay where they are while the blocks are few.
 
-What reaches that task is small.  The blocks of a range have rising positive
+What reaches the task of a function is small.  The blocks of a range have rising positive
 shares, so all shares differ, and only about d**2 fractions have a denominator up
 to d: n rows form at most some n**(2/3) blocks.
 """
@@ -17,21 +18,30 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyfold.operators.running import RANGE, by_ranges
+from skyfold.operators.joins import attach
 from skyfold.session import stored
 
 RUN = ("model", "scheme")
+ROWS_PER_RANGE = 1_000_000
+FEW_FALLS = 8
 
 
 def pool(rows: np.ndarray, positives: np.ndarray) -> np.ndarray:
     """The first index of each block after pooling neighbours whose positive share does not rise."""
+    # shares are compared as products of whole numbers, so equal ones are seen as equal
+    index, rows, positives = np.arange(len(rows)), rows.astype(np.int64), positives.astype(np.int64)
+    while len(index) > 1:
+        falls = positives[:-1] * rows[1:] >= positives[1:] * rows[:-1]
+        if falls.sum() * FEW_FALLS < len(index):
+            break
+        at = np.flatnonzero(np.append(True, ~falls))
+        index, rows, positives = index[at], np.add.reduceat(rows, at), np.add.reduceat(positives, at)
     first, n, pos = [], [], []
-    for i, (w, p) in enumerate(zip(rows.tolist(), positives.tolist())):
-        start = i
-        # compared as products of whole numbers, so equal shares are seen as equal
+    for start, w, p in zip(index.tolist(), rows.tolist(), positives.tolist()):
         while n and pos[-1] * w >= p * n[-1]:
             w, p, start = w + n.pop(), p + pos.pop(), first.pop()
         first.append(start)
@@ -41,8 +51,10 @@ def pool(rows: np.ndarray, positives: np.ndarray) -> np.ndarray:
 
 
 def _blocks(low: np.ndarray, high: np.ndarray, rows: np.ndarray, positives: np.ndarray) -> tuple[np.ndarray, ...]:
+    if not len(rows):
+        return low, high, rows, positives
     first = pool(rows, positives)
-    last = np.append(first[1:], len(rows)) - 1 if len(first) else first
+    last = np.append(first[1:], len(rows)) - 1
     return low[first], high[last], np.add.reduceat(rows, first), np.add.reduceat(positives, first)
 
 
@@ -53,60 +65,40 @@ def _sorted(table: pa.Table, *names: str) -> list[np.ndarray]:
 
 
 def _pool_range(rows: pa.Table) -> pa.Table:
-    """Blocks of one range, from the probabilities that other folds hold, and the range's own limits."""
-    p, n, pos = _sorted(rows, "p", "n", "pos")
-    seen = n > 0
-    low, high, size, hits = _blocks(p[seen], p[seen], n[seen], pos[seen]) if seen.any() else (p[:0], p[:0], n[:0], pos[:0])
-    # a block without rows carries the limits of the range
-    table = {"low": np.append(low, p[0]), "high": np.append(high, p[-1]), "n": np.append(size, 0), "pos": np.append(hits, 0)}
-    return _with_keys(rows, table, (*_KEYS, RANGE))
+    """For each fold of the run the blocks of one range, from the labels of the other folds."""
+    p, fold, n, pos = _sorted(rows, "p", "fold", "n", "pos")
+    at = np.flatnonzero(np.append(True, p[1:] != p[:-1]))
+    made = []
+    for held in rows["folds"][0].as_py():
+        others = fold != held
+        size, hits = np.add.reduceat(n * others, at), np.add.reduceat(pos * others, at)
+        seen = size > 0
+        made.append((held, *_blocks(p[at][seen], p[at][seen], size[seen], hits[seen])))
+    held = np.repeat(np.array([m[0] for m in made], np.int32), [len(m[1]) for m in made])
+    low, high, size, hits = (np.concatenate([m[i] for m in made]) for i in range(1, 5))
+    return pa.table({"run": pa.array([rows["run"][0].as_py()] * len(held), pa.string()), "held": held,
+                     "low": low, "high": high, "n": size, "pos": hits})
 
 
-_KEYS = ("run", "held")
+def _pool_function(rows: pa.Table) -> pa.Table:
+    """The pieces of a whole function: ``value`` from ``start`` up to ``flat_to``, then a straight line to the next piece."""
+    low, high, n, pos = _blocks(*_sorted(rows, "low", "high", "n", "pos"))
+    value = pos / n
+    return pa.table({"run": rows["run"][:len(n)], "held": rows["held"][:len(n)], "start": np.append(-np.inf, low[1:]), "flat_to": high,
+                     "next_start": np.append(low[1:], np.inf), "value": value, "next_value": np.append(value[1:], value[-1])})
 
 
-def _with_keys(rows: pa.Table, table: dict[str, np.ndarray], keys: Sequence[str]) -> pa.Table:
-    count = len(next(iter(table.values())))
-    return pa.table({**{k: pa.array([rows[k][0].as_py()] * count, rows.schema.field(k).type) for k in keys},
-                     **{name: pa.array(values) for name, values in table.items()}})
+def _range_limits(scores: DataFrame, proba: str) -> list[float]:
+    """Limits that deal ``scores`` into ranges of about ``ROWS_PER_RANGE`` rows, two at least."""
+    ranges = scores.count() // ROWS_PER_RANGE + 2
+    cuts = scores.approxQuantile(proba, [i / ranges for i in range(1, ranges)], 0.25 / ranges)
+    return [-np.inf, *(sorted(set(cuts)) or [0.5]), np.inf]
 
 
-def _pool_function(rows: pa.Table) -> pa.Table:
-    """For each range the nodes of the whole function that it needs: those inside, and the next one on either side."""
-    low, high, n, pos, part = _sorted(rows, "low", "high", "n", "pos", RANGE)
-    real = n > 0
-    if not real.any():
-        return _with_keys(rows, {RANGE: part[:0], "x": low[:0], "value": low[:0]}, _KEYS)
-    from_, to, size, hits = _blocks(low[real], high[real], n[real], pos[real])
-    x, value = np.column_stack([from_, to]).ravel(), np.repeat(hits / size, 2)
-    ranges, nodes, values = [], [], []
-    for r, least, most in zip(part[~real], low[~real], high[~real]):
-        a = max(np.searchsorted(x, least, side="right") - 1, 0)
-        b = np.searchsorted(x, most, side="left") + 1
-        ranges.append(np.full(len(x[a:b]), r))
-        nodes.append(x[a:b])
-        values.append(value[a:b])
-    return _with_keys(rows, {RANGE: np.concatenate(ranges), "x": np.concatenate(nodes), "value": np.concatenate(values)}, _KEYS)
-
-
-def between(p: np.ndarray, x: np.ndarray, value: np.ndarray) -> np.ndarray:
-    """The function through the nodes ``(x, value)`` at ``p``, constant beyond its ends and never out of order by rounding."""
-    right = np.clip(np.searchsorted(x, p, side="left"), 0, len(x) - 1)
-    left = np.where(x[right] <= p, right, np.maximum(right - 1, 0))
-    gap = np.where(x[right] > x[left], x[right] - x[left], 1.0)
-    share = np.clip((p - x[left]) / gap, 0, 1)
-    return np.clip(value[left] + share * (value[right] - value[left]), value[left], np.maximum(value[left], value[right]))
-
-
-def _evaluate(rows: pa.Table, nodes: pa.Table) -> pa.Table:
-    """The function at the probabilities of the held-out fold."""
-    own = rows.filter(pa.array(rows["own"].to_numpy() > 0)) if len(rows) else rows
-    if not len(own) or not len(nodes):
-        return pa.table({"run": own["run"] if len(own) else pa.array([], pa.string()), "held": own["held"] if len(own) else pa.array([], pa.int32()),
-                         "p": own["p"] if len(own) else pa.array([], pa.float64()),
-                         "calibrated": pa.nulls(len(own), pa.float64())})
-    x, value = _sorted(nodes, "x", "value")
-    return pa.table({"run": own["run"], "held": own["held"], "p": own["p"], "calibrated": pa.array(between(own["p"].to_numpy(), x, value))})
+def _with_ranges(df: DataFrame, limits: list[float], **columns: str) -> DataFrame:
+    """``df`` with the number of the range that each of the ``columns`` lies in, under the given names."""
+    return Bucketizer(splitsArray=[limits] * len(columns), inputCols=list(columns.values()), outputCols=list(columns),
+                      handleInvalid="keep").transform(df)
 
 
 def recalibrate(scores: DataFrame, by: Sequence[str] = RUN, fold: str = "fold", proba: str = "proba", label: str = "y_true") -> DataFrame:
@@ -115,22 +107,23 @@ def recalibrate(scores: DataFrame, by: Sequence[str] = RUN, fold: str = "fold",
     Between two probabilities seen in the other folds the function is a
     straight line; it is null where a run has one fold only.
     """
-    run = F.to_json(F.array(*[F.col(c).cast("string") for c in by]))
-    keyed = scores.select(run.alias("run"), F.col(fold).cast("int").alias("held"), F.col(proba).alias("p"), F.col(label).cast("long").alias("y"))
-    counts = stored(keyed.groupBy("run", "held", "p").agg(F.count("*").alias("n"), F.sum("y").alias("pos")), "counts")
-    folds = counts.groupBy("run").agg(F.collect_set("held").alias("folds"))
-    whole = counts.groupBy("run", "p").agg(F.sum("n").alias("n"), F.sum("pos").alias("pos"),
-                                           F.map_from_entries(F.collect_list(F.struct("held", F.struct("n", "pos")))).alias("by_fold"))
-    own = F.try_element_at("by_fold", "held")
-    points = (whole.join(folds, "run").withColumn("held", F.explode("folds"))
-              .select("run", "held", "p", F.coalesce(own["n"], F.lit(0)).alias("own"),
-                      (F.col("n") - F.coalesce(own["n"], F.lit(0))).alias("n"), (F.col("pos") - F.coalesce(own["pos"], F.lit(0))).alias("pos")))
-    ranged = by_ranges(points, ["run", "held"], "p")
-    local = (ranged.groupBy("run", "held", RANGE)
-             .applyInArrow(_pool_range, f"run string, held int, {RANGE} int, low double, high double, n long, pos long"))
-    nodes = local.groupBy("run", "held").applyInArrow(_pool_function, f"run string, held int, {RANGE} int, x double, value double")
-    values = (ranged.groupBy("run", "held", RANGE).cogroup(nodes.groupBy("run", "held", RANGE))
-              .applyInArrow(_evaluate, "run string, held int, p double, calibrated double"))
-    rows = scores.withColumn("_run", run)
-    return (rows.join(values, (F.col("_run") == F.col("run")) & (rows[fold] == F.col("held")) & (rows[proba] == F.col("p")), "left")
-            .select(*[rows[c] for c in scores.columns], "calibrated"))
+    scores = stored(scores, "scores")
+    limits = _range_limits(scores, proba)
+    keyed = _with_ranges(scores, limits, _range=proba).withColumn("_run", F.to_json(F.array(*[F.col(c).cast("string") for c in by])))
+    seen = keyed.dropna(subset=[fold, proba, label]).select(
+        F.col("_run").alias("run"), "_range", F.col(fold).cast("int").alias("fold"), F.col(proba).alias("p"), F.col(label).cast("long").alias("y"))
+    # dealt by run and range, so that neither the counts nor the pooling need another shuffle
+    parts = max(len(limits), scores.sparkSession.sparkContext.defaultParallelism)
+    counts = seen.repartition(parts, "run", "_range").groupBy("run", "_range", "fold", "p").agg(F.count("*").alias("n"), F.sum("y").alias("pos"))
+    counts = attach(counts, seen.groupBy("run").agg(F.collect_set("fold").alias("folds")), ["run"])
+    blocks = counts.groupBy("run", "_range").applyInArrow(_pool_range, "run string, held int, low double, high double, n long, pos long")
+    pieces = blocks.groupBy("run", "held").applyInArrow(
+        _pool_function, "run string, held int, start double, flat_to double, next_start double, value double, next_value double")
+    placed = _with_ranges(pieces, limits, first="start", last="next_start")
+    placed = stored(placed.withColumn("at", F.explode(F.sequence(F.col("first").cast("int"), F.col("last").cast("int")))).drop("first", "last"), "pieces")
+    p, rise = keyed[proba], placed["next_value"] - placed["value"]
+    line = placed["value"] + (p - placed["flat_to"]) / (placed["next_start"] - placed["flat_to"]) * rise
+    met = ((keyed["_run"] == placed["run"]) & (keyed[fold] == placed["held"]) & (keyed["_range"].cast("int") == placed["at"])
+           & (p >= placed["start"]) & (p < placed["next_start"]))
+    return keyed.join(placed, met, "left").select(
+        *[keyed[c] for c in scores.columns], F.when(p <= placed["flat_to"], placed["value"]).otherwise(F.least(line, "next_value")).alias("calibrated"))

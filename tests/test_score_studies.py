@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyfold.operators import discrimination, isotonic, stacking, thresholds
 from skyfold.plans import score_studies as ss
+from skyfold.session import checkpoint_dir
 from tests.compare import assert_same, spark_pdf
 from tests.conftest import data_root, duck_for
 
@@ -81,6 +82,21 @@ def test_isotonic_recalibration_equals_the_formula(spark):
     assert all(r.calibrated is None for r in got if r.model == "single")
 
 
+def test_isotonic_recalibration_over_many_ranges(spark, monkeypatch):
+    monkeypatch.setattr(isotonic, "ROWS_PER_RANGE", 40)
+    test_isotonic_recalibration_equals_the_formula(spark)
+
+
+def test_isotonic_recalibration_stores_no_row_for_each_fold(spark):
+    folder = lambda: {f.getPath().toString() for f in files.listStatus(path)}
+    path = spark._jvm.org.apache.hadoop.fs.Path(checkpoint_dir(spark))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    rows, before = made_up_scores(1000), folder()
+    isotonic.recalibrate(spark.createDataFrame(rows, SCORES)).count()
+    assert max(spark.read.parquet(f).count() for f in folder() - before) <= len(rows)
+
+
 def test_honest_thresholds_leave_a_single_fold_open(spark):
     got = {r.model: r for r in thresholds.honest_thresholds(spark.createDataFrame(made_up_scores(), SCORES)).collect()}
     assert got["single"].fold_thresholds == [None] and got["single"].honest_acc is None and got["single"].optimism is None
