@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyfold.operators.metrics import with_decisions
@@ -32,6 +32,6 @@ def segment_errors(scores: DataFrame, rows: DataFrame, dimensions: dict[str, Col
         F.count("*").alias("n"), F.sum(F.col("correct").cast("long")).alias("right"), F.avg(F.pow(F.col("proba") - F.col("y_true"), 2)).alias("brier"),
         (F.avg("proba") - F.avg("y_true")).alias("bias"))
     # every dimension holds all rows of a run
-    whole = sums.groupBy(*by).agg((F.sum("right") / F.sum("n")).alias("run_acc"))
-    acc = F.col("right") / F.col("n")
-    return sums.join(whole, by).select(*by, "dimension", "level", "n", acc.alias("acc"), (acc - F.col("run_acc")).alias("acc_gap"), "brier", "bias")
+    run = Window.partitionBy(*by, "dimension")
+    acc, run_acc = F.col("right") / F.col("n"), F.sum("right").over(run) / F.sum("n").over(run)
+    return sums.select(*by, "dimension", "level", "n", acc.alias("acc"), (acc - run_acc).alias("acc_gap"), "brier", "bias")
